@@ -9,9 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventmart.operators import reports, star
+from eventmart.operators import activity, approx, customers, feed_audit, journeys, quality, reports, star
 from eventmart.operators.clean import clean
-from eventmart.sources.feed import bronze_from_feed, read_feed_files, read_feed_lines
+from eventmart.sources.feed import bronze_from_feed, read_feed_files, read_feed_lines, read_table
 
 
 def bronze_of(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -98,3 +98,201 @@ def purchaser_journeys_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def day_type_behavior_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.day_type_behavior(fact_rows_of(spark, tables_dir))
+
+
+# Journeys --------------------------------------------------------------------------------
+
+
+def ordered_funnel_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return journeys.ordered_funnel(fact_rows_of(spark, tables_dir))
+
+
+def session_funnel_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return journeys.session_funnel(fact_rows_of(spark, tables_dir))
+
+
+def purchase_paths_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return journeys.purchase_paths(fact_rows_of(spark, tables_dir))
+
+
+def event_transitions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return journeys.event_transitions(fact_rows_of(spark, tables_dir))
+
+
+def cart_abandonment_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return journeys.cart_abandonment(fact_rows_of(spark, tables_dir))
+
+
+def time_to_first_purchase_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return journeys.time_to_first_purchase(fact_rows_of(spark, tables_dir))
+
+
+def repeat_purchase_gaps_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return journeys.repeat_purchase_gaps(fact_rows_of(spark, tables_dir))
+
+
+# Activity and products ---------------------------------------------------------------------
+
+
+def daily_kpis_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return activity.daily_kpis(fact_rows_of(spark, tables_dir))
+
+
+def rolling_active_users_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return activity.rolling_active_users(fact_rows_of(spark, tables_dir))
+
+
+def new_vs_returning_users_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return activity.new_vs_returning_users(fact_rows_of(spark, tables_dir))
+
+
+def cohort_retention_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return activity.cohort_retention(fact_rows_of(spark, tables_dir))
+
+
+def hourly_traffic_profile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return activity.hourly_traffic_profile(fact_rows_of(spark, tables_dir))
+
+
+def weekly_trend_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return activity.weekly_trend(fact_rows_of(spark, tables_dir))
+
+
+def session_metrics_daily_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    silver = silver_of(spark, tables_dir)
+    return activity.session_metrics_daily(star.dim_sessions(silver), star.fact_rows(silver))
+
+
+def purchase_outcomes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return activity.purchase_outcomes(fact_rows_of(spark, tables_dir))
+
+
+def product_conversion_rates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return activity.product_conversion_rates(fact_rows_of(spark, tables_dir))
+
+
+def top_revenue_products_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return activity.top_revenue_products(fact_rows_of(spark, tables_dir))
+
+
+def conversion_by_weekday_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return activity.conversion_by_weekday(fact_rows_of(spark, tables_dir))
+
+
+# Customers -------------------------------------------------------------------------------
+
+
+def rfm_segments_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return customers.rfm_segments(user_purchases_job(spark, tables_dir))
+
+
+def customer_value_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return customers.customer_value(rfm_segments_job(spark, tables_dir))
+
+
+def customer_profile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    silver = silver_of(spark, tables_dir)
+    users = star.dim_users(silver)
+    fact = star.fact_rows(silver)
+    bought = reports.user_purchases(fact)
+    return customers.customer_profile(
+        users, reports.user_activity(users, fact), fact, bought, customers.rfm_segments(bought)
+    )
+
+
+def customer_clusters_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    silver = silver_of(spark, tables_dir)
+    fact = star.fact_rows(silver)
+    return customers.customer_clusters(reports.user_activity(star.dim_users(silver), fact), fact)
+
+
+def churn_model_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return customers.churn_model(fact_rows_of(spark, tables_dir))
+
+
+# Approximate reports ----------------------------------------------------------------------
+
+
+def approx_daily_users_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_daily_users(fact_rows_of(spark, tables_dir))
+
+
+def approx_top_products_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_top_products(fact_rows_of(spark, tables_dir))
+
+
+def order_value_quantiles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.order_value_quantiles(fact_rows_of(spark, tables_dir))
+
+
+# Data quality -----------------------------------------------------------------------------
+
+
+def dq_record_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    bronze = bronze_of(spark, tables_dir)
+    silver = clean(bronze)
+    return quality.dq_record_counts(read_feed_lines(spark, tables_dir), bronze, silver, star.fact_events(silver))
+
+
+def dq_column_profile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.dq_column_profile(bronze_of(spark, tables_dir))
+
+
+def dq_rule_violations_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.dq_rule_violations(bronze_of(spark, tables_dir))
+
+
+def dq_dimension_cardinality_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.dq_dimension_cardinality(star.build_star(silver_of(spark, tables_dir)))
+
+
+def dq_fact_integrity_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.dq_fact_integrity(fact_of(spark, tables_dir))
+
+
+def dq_foreign_keys_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.dq_foreign_keys(star.build_star(silver_of(spark, tables_dir)))
+
+
+def dq_late_events_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.dq_late_events(silver_of(spark, tables_dir))
+
+
+def dq_thresholds_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    bronze = bronze_of(spark, tables_dir)
+    silver = clean(bronze)
+    built = star.build_star(silver)
+    metrics = quality.quality_metrics(
+        bronze,
+        silver,
+        quality.dq_late_events(silver),
+        quality.dq_foreign_keys(built),
+        read_feed_files(spark, tables_dir),
+    )
+    return quality.dq_thresholds(metrics, read_table(spark, tables_dir, "quality_limits"))
+
+
+# Delivery audits ---------------------------------------------------------------------------
+
+
+def feed_file_audit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feed_audit.feed_file_audit(read_feed_files(spark, tables_dir), read_feed_lines(spark, tables_dir))
+
+
+def replayed_files_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feed_audit.replayed_files(read_feed_files(spark, tables_dir), read_feed_lines(spark, tables_dir))
+
+
+def duplicate_event_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feed_audit.duplicate_event_report(read_feed_lines(spark, tables_dir))
+
+
+def batch_lateness_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feed_audit.batch_lateness(silver_of(spark, tables_dir))
+
+
+def batch_quality_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    bronze = bronze_of(spark, tables_dir)
+    return feed_audit.batch_quality_summary(
+        read_feed_files(spark, tables_dir), bronze, quality.dq_late_events(clean(bronze))
+    )
