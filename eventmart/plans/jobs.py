@@ -8,9 +8,13 @@ collected. Reports that never look at ``event_id`` read the fact without numberi
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from eventmart.operators import activity, approx, customers, feed_audit, journeys, quality, reports, star
 from eventmart.operators.clean import clean
+from eventmart.plans import layers as layer_jobs
+from eventmart.plans import storage
+from eventmart.sources import landing as bronze_layer
 from eventmart.sources.feed import bronze_from_feed, read_feed_files, read_feed_lines, read_table
 
 
@@ -296,3 +300,84 @@ def batch_quality_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame
     return feed_audit.batch_quality_summary(
         read_feed_files(spark, tables_dir), bronze, quality.dq_late_events(clean(bronze))
     )
+
+
+# Jobs that write layers ---------------------------------------------------------------------
+# Each run writes below a new folder in the session's shared folder (see plans.storage).
+
+
+def _batch_dates(spark: SparkSession, tables_dir: str) -> list:
+    """The delivery log's batch dates, ascending (one value per nightly batch)."""
+    files = read_feed_files(spark, tables_dir)
+    return [r["batch_date"] for r in files.select("batch_date").distinct().orderBy("batch_date").collect()]
+
+
+def _land_log(spark: SparkSession, tables_dir: str, bronze_path: str, dates: list | None = None) -> None:
+    """Land the logged deliveries (optionally only some batches) into bronze, appending."""
+    bronze = bronze_of(spark, tables_dir)
+    if dates is not None:
+        bronze = bronze.where(F.col("ingestion_date").isin(dates))
+    bronze_layer.write_bronze(bronze, bronze_path, "append")
+
+
+def silver_rebuild_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land the whole log into bronze, then rebuild silver from all of it."""
+    run = storage.new_run_dir(spark, "silver-rebuild")
+    _land_log(spark, tables_dir, f"{run}/bronze")
+    return layer_jobs.silver_rebuild(spark, f"{run}/bronze", f"{run}/silver")
+
+
+def silver_incremental_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean each batch date into silver in order, then replay two dates together."""
+    run = storage.new_run_dir(spark, "silver-incremental")
+    _land_log(spark, tables_dir, f"{run}/bronze")
+    for d in _batch_dates(spark, tables_dir):
+        layer_jobs.silver_incremental(spark, f"{run}/bronze", f"{run}/silver", [d])
+    return layer_jobs.silver_incremental(spark, f"{run}/bronze", f"{run}/silver", ["2026-03-20", "2026-04-10"])
+
+
+def _published(spark: SparkSession, tables_dir: str, run: str) -> DataFrame:
+    _land_log(spark, tables_dir, f"{run}/bronze")
+    layer_jobs.silver_rebuild(spark, f"{run}/bronze", f"{run}/silver")
+    return layer_jobs.gold_publish(spark, f"{run}/silver", f"{run}/gold")
+
+
+def gold_publish_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land, clean and publish the six gold tables; returns each table's row count."""
+    return _published(spark, tables_dir, storage.new_run_dir(spark, "gold-publish"))
+
+
+def gold_sql_views_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish gold, then expose it to SQL as temporary views."""
+    run = storage.new_run_dir(spark, "gold-views")
+    _published(spark, tables_dir, run)
+    return layer_jobs.gold_sql_views(spark, f"{run}/gold")
+
+
+def end_to_end_refresh_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """With every earlier batch loaded, refresh the latest batch end to end."""
+    run = storage.new_run_dir(spark, "refresh")
+    dates = _batch_dates(spark, tables_dir)
+    earlier, last = dates[:-1], dates[-1]
+    _land_log(spark, tables_dir, f"{run}/bronze", earlier)
+    layer_jobs.silver_rebuild(spark, f"{run}/bronze", f"{run}/silver")
+    batch = bronze_of(spark, tables_dir).where(F.col("ingestion_date") == F.lit(last))
+    return layer_jobs.refresh_batch(spark, batch, last, f"{run}/bronze", f"{run}/silver", f"{run}/gold")
+
+
+def users_dim_upsert_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge the batches into the users table in ascending groups of a week, then replay one."""
+    run = storage.new_run_dir(spark, "users-upsert")
+    _land_log(spark, tables_dir, f"{run}/bronze")
+    layer_jobs.silver_rebuild(spark, f"{run}/bronze", f"{run}/silver")
+    dates = _batch_dates(spark, tables_dir)
+    for i in range(0, len(dates), 7):
+        layer_jobs.users_dim_upsert(spark, f"{run}/silver", f"{run}/users", dates[i : i + 7])
+    return layer_jobs.users_dim_upsert(spark, f"{run}/silver", f"{run}/users", ["2026-04-01"])
+
+
+def report_suite_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish gold, then store the seven reports as tables; returns rows per report."""
+    run = storage.new_run_dir(spark, "report-suite")
+    _published(spark, tables_dir, run)
+    return layer_jobs.report_suite(spark, f"{run}/gold", f"{run}/reports")

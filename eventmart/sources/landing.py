@@ -1,15 +1,16 @@
 """Landing delivered CSV files as the bronze table.
 
-Layout of the landing zone: ``{batch_dir}/delivery={id}/{file_name}``. Each delivery keeps
-its own folder, so a file that is delivered twice under the same name lands twice, and
-``source_file`` records the name the sender gave it.
+Layout of the landing zone: ``{root}/{batch date}/delivery={id}/{file_name}``. Each delivery
+keeps its own folder, so a file that is delivered twice under the same name lands twice, and
+``source_file`` records the name the sender gave it. The batch folder is named by its
+ingestion date (``yyyy-MM-dd``).
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from eventmart.schema import RAW_FIELDS, RAW_SCHEMA
@@ -17,6 +18,8 @@ from eventmart.sources.layers import replace_partitions
 
 # Everything after the delivery folder is the file's own name.
 _SOURCE_FILE_PATTERN = r"/delivery=[^/]+/(.+)$"
+# The batch folder just above the delivery folder is the ingestion date.
+_BATCH_DATE_PATTERN = r"/([0-9]{4}-[0-9]{2}-[0-9]{2})/delivery=[^/]+/"
 
 
 def read_landed_csv(spark: SparkSession, batch_dir: str) -> DataFrame:
@@ -25,21 +28,54 @@ def read_landed_csv(spark: SparkSession, batch_dir: str) -> DataFrame:
     No type inference: the header is checked against the fixed schema, empty fields read as
     NULL, and nothing is trimmed. Adds ``source_file`` from each file's path.
     """
-    raw = (
-        spark.read.schema(RAW_SCHEMA)
+    raw = csv_reader(spark).csv(batch_dir)
+    return raw.select(*RAW_FIELDS, source_file_of(F.col("_metadata.file_path")).alias("source_file"))
+
+
+def source_file_of(path: Column) -> Column:
+    """The sender's file name from a landed file's full path."""
+    return F.url_decode(F.regexp_extract(path, _SOURCE_FILE_PATTERN, 1))
+
+
+def batch_date_of(path: Column) -> Column:
+    """The ingestion date named by a landed file's batch folder."""
+    return F.to_date(F.regexp_extract(path, _BATCH_DATE_PATTERN, 1))
+
+
+def csv_reader(spark: SparkSession, streaming: bool = False):
+    """The landing reader: header checked, all seven fields as nullable text, no inference."""
+    reader = spark.readStream if streaming else spark.read
+    return (
+        reader.schema(RAW_SCHEMA)
         .option("header", True)
         .option("enforceSchema", False)
         .option("mode", "PERMISSIVE")
         .option("recursiveFileLookup", True)
         .option("pathGlobFilter", "*.csv")
-        .csv(batch_dir)
     )
-    return raw.select(*RAW_FIELDS, source_file_of(F.col("_metadata.file_path")).alias("source_file"))
 
 
-def source_file_of(path: Column) -> Column:
-    """The sender's file name from a landed file's full path."""
-    return F.url_decode(F.regexp_extract(path, _SOURCE_FILE_PATTERN, 1))
+def with_landing_audit(raw: DataFrame, landed_at: Column | None = None) -> DataFrame:
+    """Bronze columns for rows read from the landing zone, batch and file taken from each path."""
+    stamp = landed_at if landed_at is not None else F.current_timestamp()
+    path = F.col("_metadata.file_path")
+    return raw.select(
+        *RAW_FIELDS,
+        stamp.cast("timestamp").alias("ingestion_timestamp"),
+        source_file_of(path).alias("source_file"),
+        batch_date_of(path).alias("ingestion_date"),
+    )
+
+
+def land_zone(spark: SparkSession, landing_root: str, bronze_path: str, mode: str = "append") -> DataFrame:
+    """Land every batch folder under ``landing_root`` in one job.
+
+    Returns the landed rows per batch as a lazy DataFrame over the same files; collecting it
+    reads the files again, so callers that do not need the report pay nothing for it.
+    """
+    bronze = with_landing_audit(csv_reader(spark).csv(landing_root))
+    write_bronze(bronze, bronze_path, mode)
+    return bronze.groupBy("ingestion_date").agg(F.count(F.lit(1)).alias("landed_rows"))
 
 
 def add_audit_columns(raw: DataFrame, ingestion_date, landed_at: Column | None = None) -> DataFrame:
@@ -80,8 +116,6 @@ def land_batch(
 
     The count comes from the write itself (an observed metric), so the files are read once.
     """
-    from pyspark.sql import Observation
-
     if isinstance(ingestion_date, str):
         ingestion_date = dt.date.fromisoformat(ingestion_date)
     bronze = add_audit_columns(read_landed_csv(spark, batch_dir), ingestion_date, landed_at)
