@@ -170,3 +170,44 @@ def report_suite(spark: SparkSession, gold_path: str, reports_path: str) -> Data
         df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(f"{reports_path}/{name}")
         counts.append((name, seen.get.get("rows", 0)))
     return _counts_table(spark, "report_name", counts)
+
+
+# Reference SQL (DuckDB) for the published row counts -------------------------------------------
+
+
+def _gold_counts_sql() -> str:
+    from eventmart.operators.star import with_star
+
+    return with_star(
+        """SELECT 'users' AS table_name, (SELECT count(DISTINCT user_id) FROM silver) AS row_count
+UNION ALL SELECT 'sessions', (SELECT count(*) FROM (SELECT DISTINCT session_id, user_id FROM silver))
+UNION ALL SELECT 'products', (SELECT count(DISTINCT product_id) FROM silver)
+UNION ALL SELECT 'event_types', (SELECT count(DISTINCT event_type) FROM silver)
+UNION ALL SELECT 'time', (SELECT count(*) FROM (SELECT DISTINCT timestamp FROM silver))
+UNION ALL SELECT 'events', (SELECT count(*) FROM silver)"""
+    )
+
+
+GOLD_PUBLISH_SQL = _gold_counts_sql()
+
+
+def _report_counts_sql() -> str:
+    from eventmart.operators.star import with_star
+
+    return with_star(
+        """SELECT 'top_products' AS report_name,
+       (SELECT least(count(DISTINCT product_id), 10) FROM fact WHERE event_type = 'product_view') AS row_count
+UNION ALL SELECT 'conversion_funnel', 1
+UNION ALL SELECT 'daily_active_users',
+       (SELECT least(count(DISTINCT CAST(timestamp AS DATE)), 14) FROM fact WHERE timestamp IS NOT NULL)
+UNION ALL SELECT 'user_segments', (SELECT count(DISTINCT CASE WHEN n <= 5 THEN 1 WHEN n <= 20 THEN 2 ELSE 3 END)
+       FROM (SELECT user_id, count(*) AS n FROM fact GROUP BY 1))
+UNION ALL SELECT 'purchase_metrics', 1
+UNION ALL SELECT 'purchaser_journeys',
+       (SELECT count(*) FROM fact WHERE user_id IN (SELECT user_id FROM fact WHERE event_type = 'purchase'))
+UNION ALL SELECT 'day_type_behavior',
+       (SELECT count(DISTINCT dayofweek(timestamp) IN (0, 6)) FROM fact WHERE timestamp IS NOT NULL)"""
+    )
+
+
+REPORT_SUITE_SQL = _report_counts_sql()

@@ -102,3 +102,31 @@ def daily_users_table(spark: SparkSession, log_path: str) -> DataFrame:
 def daily_revenue_table(spark: SparkSession, log_path: str) -> DataFrame:
     rows = latest(spark, log_path, ["date"])
     return rows.select("date", F.col("purchases").cast("bigint"), F.col("revenue").cast(MONEY_SUM_TYPE))
+
+
+# Reference SQL (DuckDB): the live tables equal these batch answers once the stream is consumed.
+
+_SINCE_FILTER = "timestamp IS NOT NULL AND timestamp >= TIMESTAMP '2026-03-01 00:00:00'"
+
+
+def _with_silver(select_sql: str) -> str:
+    from eventmart.operators.star import with_star
+
+    return with_star(select_sql)
+
+
+HOURLY_EVENT_COUNTS_SQL = _with_silver(
+    f"""SELECT date_trunc('hour', timestamp) AS window_start, date_trunc('hour', timestamp) + INTERVAL 1 HOUR AS window_end,
+       event_type, count(*) AS events FROM silver WHERE {_SINCE_FILTER} GROUP BY 1, 2, 3"""
+)
+
+DAILY_ACTIVE_USERS_SQL = _with_silver(
+    f"""SELECT CAST(timestamp AS DATE) AS date, count(DISTINCT user_id) AS unique_users, count(*) AS events
+FROM silver WHERE {_SINCE_FILTER} GROUP BY 1"""
+)
+
+DAILY_REVENUE_SQL = _with_silver(
+    f"""SELECT CAST(timestamp AS DATE) AS date, count(*) AS purchases,
+       CAST(coalesce(sum(amount) FILTER (WHERE amount > 0), 0) AS DECIMAL(28, 2)) AS revenue
+FROM silver WHERE {_SINCE_FILTER} AND event_type = 'purchase' GROUP BY 1"""
+)
