@@ -2,9 +2,13 @@
 
 A global ``row_number()`` sorts everything in one task. Instead the rows are
 range-partitioned on the full sort key (Spark samples the key to balance the ranges, so a
-hot leading value is split across partitions), sorted within each range, and numbered by
-position inside the range plus the number of rows in all earlier ranges. The per-range
-counts are one row per partition, so broadcasting them is bounded by the partition count.
+hot leading value is spread over partitions), sorted within each range, and given their
+position inside the range. That sorted, positioned data is checkpointed to the shared
+checkpoint folder once, so the per-range row counts and the final numbers are computed
+from the same materialized ranges: nothing is re-sampled or re-shuffled, and a lost
+executor re-reads the checkpoint instead of recomputing the sort. Each row's number is its
+position plus the rows in all earlier ranges; the per-range counts are one row per
+partition, so broadcasting them is bounded by the partition count.
 """
 
 from __future__ import annotations
@@ -31,24 +35,22 @@ def number_rows(
 
     Ascending with NULLs first for plain column names; pass Column sort orders for anything
     else. Rows equal in every order column get consecutive numbers in an unspecified order.
+    Runs one job to materialize the sorted ranges (a reliable checkpoint); the result reads
+    that checkpoint.
     """
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = _sort_keys(order_cols)
-    # An explicit partition count keeps adaptive execution from merging ranges, so the
-    # partition ids seen by the count and by the numbering are the same.
     ranged = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
-    tagged = ranged.withColumns(
-        {
-            _PART: F.spark_partition_id(),
-            # Position within the partition: the id's low 33 bits count rows in the partition.
-            _POS: F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33),
-        }
-    )
-    counts = tagged.groupBy(_PART).agg(F.count(F.lit(1)).alias("__range_rows"))
+    part = F.spark_partition_id()
+    positioned = ranged.withColumns(
+        # The id's low 33 bits count rows within the partition, in sorted order.
+        {_PART: part, _POS: F.monotonically_increasing_id() - F.shiftleft(part.cast("long"), 33)}
+    ).checkpoint(eager=True)
+    counts = positioned.groupBy(_PART).agg(F.count(F.lit(1)).alias("__range_rows"))
     before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(_PART, F.coalesce(F.sum("__range_rows").over(before), F.lit(0)).alias("__range_offset"))
-    numbered = tagged.join(F.broadcast(offsets), _PART)
+    numbered = positioned.join(F.broadcast(offsets), _PART)
     return numbered.withColumn(index_col, F.col("__range_offset") + F.col(_POS) + F.lit(start)).drop(
         _PART, _POS, "__range_offset"
     )

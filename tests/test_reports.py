@@ -62,3 +62,9 @@ CASES = [
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
 def test_report_matches_reference(spark, small_dir, name, job, sql):
     assert_same_rows(job(spark, small_dir), duck(small_dir), sql)
+
+
+@pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
+def test_report_matches_reference_on_odd_rows(spark, odd_dir, name, job, sql):
+    """The same over a copy of the log with NULLs, repeated rows and repeated keys."""
+    assert_same_rows(job(spark, odd_dir), duck(odd_dir), sql)
