@@ -34,17 +34,30 @@ def _timed(fact: DataFrame) -> DataFrame:
 
 
 def daily_kpis(fact: DataFrame) -> DataFrame:
-    """Per date with events: active users, sessions, events by kind, revenue, buyers and conversion."""
+    """Per date with events: active users, sessions, events by kind, revenue, buyers and conversion.
+
+    One chain of aggregates: (date, user, session) -> (date, user) -> date, so the raw rows
+    are read once and each shuffle carries pre-aggregated rows.
+    """
     rows = _timed(fact).withColumn("date", event_date("timestamp"))
-    per_user = rows.groupBy("date", "user_id").agg(
+    per_session = rows.groupBy("date", "user_id", "session_id").agg(
         F.count(F.lit(1)).alias("events"),
         _count_if(_is(PRODUCT_VIEW)).alias("product_views"),
         _count_if(_is(ADD_TO_CART)).alias("add_to_carts"),
         _count_if(_is(PURCHASE)).alias("purchases"),
         F.sum(F.when(_is(PURCHASE), F.col("amount"))).cast(MONEY_SUM_TYPE).alias("revenue"),
     )
+    per_user = per_session.groupBy("date", "user_id").agg(
+        F.count("session_id").alias("sessions"),
+        F.sum("events").alias("events"),
+        F.sum("product_views").alias("product_views"),
+        F.sum("add_to_carts").alias("add_to_carts"),
+        F.sum("purchases").alias("purchases"),
+        F.sum("revenue").cast(MONEY_SUM_TYPE).alias("revenue"),
+    )
     per_day = per_user.groupBy("date").agg(
         F.count(F.lit(1)).alias("active_users"),
+        F.sum("sessions").alias("sessions"),
         F.sum("events").alias("events"),
         F.sum("product_views").alias("product_views"),
         F.sum("add_to_carts").alias("add_to_carts"),
@@ -52,22 +65,14 @@ def daily_kpis(fact: DataFrame) -> DataFrame:
         F.coalesce(F.sum("revenue").cast(MONEY_SUM_TYPE), _zero_money()).alias("revenue"),
         _count_if(F.col("purchases") > 0).alias("buyers"),
     )
-    sessions = (
-        rows.where(F.col("session_id").isNotNull())
-        .select("date", "session_id", "user_id")
-        .distinct()
-        .groupBy("date")
-        .agg(F.count(F.lit(1)).alias("sessions"))
-    )
-    out = per_day.join(sessions, "date", "left")
-    return out.select(
+    return per_day.select(
         "date",
         "active_users",
-        F.coalesce("sessions", F.lit(0)).cast("bigint").alias("sessions"),
-        "events",
-        "product_views",
-        "add_to_carts",
-        "purchases",
+        F.col("sessions").cast("bigint"),
+        F.col("events").cast("bigint"),
+        F.col("product_views").cast("bigint"),
+        F.col("add_to_carts").cast("bigint"),
+        F.col("purchases").cast("bigint"),
         "revenue",
         "buyers",
         half_up_pct("buyers", "active_users").alias("conversion_pct"),
@@ -79,51 +84,50 @@ def _active_days(fact: DataFrame) -> DataFrame:
     return _timed(fact).select("user_id", event_date("timestamp").alias("date")).distinct()
 
 
-def _window_users(active_days: DataFrame, days: int) -> DataFrame:
-    """Distinct users active within ``days`` calendar days up to each date, for every date.
+ROLLING_WINDOWS = {"dau": 1, "wau": 7, "mau": 28}
+
+
+def _marker(day, deltas: dict[str, int], active: int):
+    return F.struct(day.alias("d"), *[F.lit(v).alias(k) for k, v in deltas.items()], F.lit(active).alias("active"))
 
-    Each active day covers itself and the next ``days - 1`` days. For consecutive active
-    days p < a of one user the new coverage starts at max(a, p + days) and ends before
-    a + days, so +1/-1 markers at those dates and a running sum over the calendar give the
-    count. The per-user window runs over that user's distinct active days only.
+
+def rolling_active_users(fact: DataFrame, windows: dict[str, int] = ROLLING_WINDOWS) -> DataFrame:
+    """Distinct active users over trailing windows of calendar days, for every date with events.
+
+    Each active day of a user covers itself and the next ``days - 1`` days. For consecutive
+    active days p < a of one user, a adds coverage from max(a, p + days) up to a + days - 1,
+    so a +1 marker at the start, a -1 marker after the end and a running sum over the
+    calendar count the users covering each date. The per-user window runs over that user's
+    distinct active days only; the running sum runs over one row per calendar day.
     """
     w = Window.partitionBy("user_id").orderBy("date")
-    marked = active_days.withColumn("_prev", F.lag("date").over(w))
-    start = F.when(F.col("_prev").isNull(), F.col("date")).otherwise(
-        F.greatest(F.col("date"), F.date_add("_prev", days))
+    days = _active_days(fact).withColumn("_prev", F.lag("date").over(w))
+    none = {name: 0 for name in windows}
+    markers = [_marker(F.col("date"), none, 1)]
+    for name, span in windows.items():
+        start = F.when(F.col("_prev").isNull(), F.col("date")).otherwise(F.greatest("date", F.date_add("_prev", span)))
+        markers.append(_marker(start, {**none, name: 1}, 0))
+        markers.append(_marker(F.date_add("date", span), {**none, name: -1}, 0))
+    exploded = days.select(F.explode(F.array(*markers)).alias("m")).select("m.*")
+    per_day = exploded.groupBy(F.col("d").alias("date")).agg(
+        *[F.sum(name).alias(name) for name in windows], F.max("active").alias("active")
     )
-    deltas = marked.select(
-        F.explode(
-            F.array(
-                F.struct(start.alias("d"), F.lit(1).alias("delta")),
-                F.struct(F.date_add("date", days).alias("d"), F.lit(-1).alias("delta")),
-                # A zero marker keeps every active date in the table.
-                F.struct(F.col("date").alias("d"), F.lit(0).alias("delta")),
-            )
-        ).alias("m")
-    ).groupBy(F.col("m.d").alias("date")).agg(F.sum("m.delta").alias("delta"))
     # One row per calendar date touched: bounded by the span of the data, not its size.
     running = Window.orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
-    return deltas.select("date", F.sum("delta").over(running).cast("bigint").alias("users"))
+    totals = per_day.select("date", "active", *[F.sum(name).over(running).cast("bigint").alias(name) for name in windows])
+    return totals.where(F.col("active") == 1).select("date", *windows).orderBy("date")
 
 
-def rolling_active_users(fact: DataFrame) -> DataFrame:
-    """Daily, 7-day and 28-day distinct active users for every date with events."""
-    days = _active_days(fact)
-    dau = days.groupBy("date").agg(F.count(F.lit(1)).alias("dau"))
-    wau = _window_users(days, 7).withColumnRenamed("users", "wau")
-    mau = _window_users(days, 28).withColumnRenamed("users", "mau")
-    return dau.join(wau, "date").join(mau, "date").select("date", "dau", "wau", "mau").orderBy("date")
+def _first_per_user(df: DataFrame, col: str, alias: str) -> DataFrame:
+    """Adds each user's earliest ``col``; the window holds one user's distinct periods only."""
+    return df.withColumn(alias, F.min(col).over(Window.partitionBy("user_id")))
 
 
 def new_vs_returning_users(fact: DataFrame) -> DataFrame:
     """Per date: active users split into new (first ever event that day) and returning."""
-    days = _active_days(fact)
-    first = days.groupBy("user_id").agg(F.min("date").alias("_first"))
-    per_day = (
-        days.join(first, "user_id")
-        .groupBy("date")
-        .agg(F.count(F.lit(1)).alias("active_users"), _count_if(F.col("date") == F.col("_first")).alias("new_users"))
+    days = _first_per_user(_active_days(fact), "date", "_first")
+    per_day = days.groupBy("date").agg(
+        F.count(F.lit(1)).alias("active_users"), _count_if(F.col("date") == F.col("_first")).alias("new_users")
     )
     return per_day.select(
         "date",
@@ -137,18 +141,18 @@ def new_vs_returning_users(fact: DataFrame) -> DataFrame:
 def cohort_retention(fact: DataFrame) -> DataFrame:
     """Weekly cohorts by first activity and the share of each cohort active in each later week."""
     weeks = _timed(fact).select("user_id", week_start("timestamp").alias("week")).distinct()
-    cohort = weeks.groupBy("user_id").agg(F.min("week").alias("cohort_week"))
-    active = weeks.join(cohort, "user_id").select(
-        "cohort_week", (F.datediff("week", "cohort_week") / 7).cast("int").alias("week_offset"), "user_id"
+    active = _first_per_user(weeks, "week", "cohort_week").select(
+        "cohort_week", (F.datediff("week", "cohort_week") / 7).cast("int").alias("week_offset")
     )
     counts = active.groupBy("cohort_week", "week_offset").agg(F.count(F.lit(1)).alias("active_users"))
-    sizes = cohort.groupBy("cohort_week").agg(F.count(F.lit(1)).alias("cohort_size"))
-    return counts.join(sizes, "cohort_week").select(
+    # Every cohort member is active in week 0, so that row holds the cohort's size.
+    size = F.max(F.when(F.col("week_offset") == 0, F.col("active_users"))).over(Window.partitionBy("cohort_week"))
+    return counts.select(
         "cohort_week",
         "week_offset",
         "active_users",
-        "cohort_size",
-        half_up_pct("active_users", "cohort_size").alias("retention_pct"),
+        size.alias("cohort_size"),
+        half_up_pct(F.col("active_users"), size).alias("retention_pct"),
     ).orderBy("cohort_week", "week_offset")
 
 
@@ -181,21 +185,19 @@ def weekly_trend(fact: DataFrame) -> DataFrame:
         F.sum("events").alias("events"),
         F.coalesce(F.sum("revenue").cast(MONEY_SUM_TYPE), _zero_money()).alias("revenue"),
     )
-    prev = weekly.select(
-        F.date_add("week_start", 7).alias("week_start"),
-        F.col("active_users").alias("_prev_users"),
-        F.col("revenue").alias("_prev_revenue"),
-    )
-    out = weekly.join(prev, "week_start", "left")
-    return out.select(
+    # One row per week: the previous calendar week is the preceding row only when it is
+    # exactly seven days earlier.
+    w = Window.orderBy("week_start")
+    is_prev = F.lag("week_start").over(w) == F.date_sub("week_start", 7)
+    prev_users = F.when(is_prev, F.lag("active_users").over(w))
+    prev_revenue = F.when(is_prev, F.lag("revenue").over(w))
+    return weekly.select(
         "week_start",
         "active_users",
         "events",
         "revenue",
-        half_up_pct(F.col("active_users") - F.col("_prev_users"), F.col("_prev_users")).alias("users_change_pct"),
-        half_up_pct(to_cents("revenue") - to_cents("_prev_revenue"), to_cents("_prev_revenue")).alias(
-            "revenue_change_pct"
-        ),
+        half_up_pct(F.col("active_users") - prev_users, prev_users).alias("users_change_pct"),
+        half_up_pct(to_cents("revenue") - to_cents(prev_revenue), to_cents(prev_revenue)).alias("revenue_change_pct"),
     ).orderBy("week_start")
 
 
@@ -290,14 +292,15 @@ def top_revenue_products(fact: DataFrame, k: int = 10) -> DataFrame:
         F.sum("purchase_count").alias("purchase_count"),
         F.count(F.lit(1)).alias("buyers"),
     )
-    total = buys.select(to_cents(F.sum("amount"))).scalar()
-    top = per_product.orderBy(F.col("revenue").desc(), F.col("product_id").asc()).limit(k)
+    # One row per product, so the grand total is a window over a catalog-sized table.
+    with_total = per_product.withColumn("_total", F.sum(to_cents("revenue")).over(Window.partitionBy()))
+    top = with_total.orderBy(F.col("revenue").desc(), F.col("product_id").asc()).limit(k)
     return top.select(
         "product_id",
         "revenue",
         "purchase_count",
         "buyers",
-        half_up_pct(to_cents("revenue"), total).alias("pct_of_revenue"),
+        half_up_pct(to_cents("revenue"), F.col("_total")).alias("pct_of_revenue"),
     ).orderBy(F.col("revenue").desc(), F.col("product_id").asc())
 
 

@@ -43,12 +43,14 @@ def top_products(fact: DataFrame, k: int = 10) -> DataFrame:
         )
         .where(F.col("view_count") > 0)
     )
-    all_views = fact.where(_is(PRODUCT_VIEW)).select(F.count(F.lit(1))).scalar()
-    top = per_product.orderBy(F.col("view_count").desc(), F.col("product_id").asc()).limit(k)
+    # One row per product: the total over that table is bounded by the catalog, and it
+    # avoids a second pass over the events.
+    with_total = per_product.withColumn("_all_views", F.sum("view_count").over(Window.partitionBy()))
+    top = with_total.orderBy(F.col("view_count").desc(), F.col("product_id").asc()).limit(k)
     return top.select(
         "product_id",
         "view_count",
-        half_up_pct(F.col("view_count"), all_views).alias("pct_of_all_views"),
+        half_up_pct(F.col("view_count"), F.col("_all_views")).alias("pct_of_all_views"),
         "add_to_cart_count",
         "purchase_count",
     ).orderBy(F.col("view_count").desc(), F.col("product_id").asc())

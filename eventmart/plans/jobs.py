@@ -246,8 +246,15 @@ def dq_rule_violations_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.dq_rule_violations(bronze_of(spark, tables_dir))
 
 
+def _star_keys(silver: DataFrame) -> dict[str, DataFrame]:
+    """The five dimensions and the fact's rows; key checks never need the fact's ids."""
+    built = {name: df for name, df in star.build_star(silver).items() if name != "events"}
+    built["events"] = star.fact_rows(silver)
+    return built
+
+
 def dq_dimension_cardinality_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.dq_dimension_cardinality(star.build_star(silver_of(spark, tables_dir)))
+    return quality.dq_dimension_cardinality(_star_keys(_written_layers(spark, tables_dir, "cardinality")[1]))
 
 
 def dq_fact_integrity_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -255,17 +262,28 @@ def dq_fact_integrity_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dq_foreign_keys_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.dq_foreign_keys(star.build_star(silver_of(spark, tables_dir)))
+    return quality.dq_foreign_keys(_star_keys(_written_layers(spark, tables_dir, "foreign-keys")[1]))
 
 
 def dq_late_events_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.dq_late_events(silver_of(spark, tables_dir))
 
 
+def _written_layers(spark: SparkSession, tables_dir: str, name: str) -> tuple[DataFrame, DataFrame]:
+    """Bronze and silver written once to a run folder and read back.
+
+    Checks that measure many things from the same layers read these tables instead of
+    re-parsing the log for every measurement, as they would over a published lake.
+    """
+    run = storage.new_run_dir(spark, name)
+    _land_log(spark, tables_dir, f"{run}/bronze")
+    silver = layer_jobs.silver_rebuild(spark, f"{run}/bronze", f"{run}/silver")
+    return spark.read.parquet(f"{run}/bronze"), silver
+
+
 def dq_thresholds_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    bronze = bronze_of(spark, tables_dir)
-    silver = clean(bronze)
-    built = star.build_star(silver)
+    bronze, silver = _written_layers(spark, tables_dir, "quality")
+    built = _star_keys(silver)
     metrics = quality.quality_metrics(
         bronze,
         silver,

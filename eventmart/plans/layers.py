@@ -8,6 +8,7 @@ Layer paths are arguments. Every write replaces either a whole table or exactly
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -24,13 +25,31 @@ def _as_date(d):
     return dt.date.fromisoformat(d) if isinstance(d, str) else d
 
 
+def _write_all(tables: dict[str, DataFrame], root: str, tag: str) -> dict[str, int]:
+    """Replace ``{root}/{name}`` for every table, as concurrent Spark jobs; rows written per table.
+
+    The tables are independent, so their jobs share the cluster instead of queueing one
+    after another. Any failed write raises once all writes have finished.
+    """
+
+    def write(item):
+        name, df = item
+        seen = Observation(f"{tag}_{name}")
+        df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(f"{root}/{name}")
+        return name, int(seen.get.get("rows", 0))
+
+    with ThreadPoolExecutor(max_workers=len(tables)) as pool:
+        return dict(pool.map(write, tables.items()))
+
+
 def _counts_table(spark: SparkSession, name_col: str, counts: list[tuple[str, int]]) -> DataFrame:
     return spark.createDataFrame([(n, int(c)) for n, c in counts], f"{name_col} string, row_count bigint")
 
 
 def silver_rebuild(spark: SparkSession, bronze_path: str, silver_path: str) -> DataFrame:
     """Clean all bronze history and replace the silver table, partitioned by ingestion_date."""
-    clean(read_bronze(spark, bronze_path)).write.mode("overwrite").partitionBy("ingestion_date").parquet(silver_path)
+    silver = clean(read_bronze(spark, bronze_path)).hint("rebalance", "ingestion_date")
+    silver.write.mode("overwrite").partitionBy("ingestion_date").parquet(silver_path)
     return spark.read.parquet(silver_path)
 
 
@@ -41,7 +60,8 @@ def silver_incremental(spark: SparkSession, bronze_path: str, silver_path: str,
     as an empty partition. The result equals a full rebuild over the same bronze rows.
     """
     dates = [_as_date(d) for d in dates]
-    replace_partitions(clean(read_bronze(spark, bronze_path, dates)), silver_path, "ingestion_date", dates)
+    silver = clean(read_bronze(spark, bronze_path, dates)).hint("rebalance", "ingestion_date")
+    replace_partitions(silver, silver_path, "ingestion_date", dates)
     return spark.read.parquet(silver_path)
 
 
@@ -52,12 +72,8 @@ def gold_publish(spark: SparkSession, silver_path: str, gold_path: str, num_part
     write, so nothing is recounted). Publishing is table by table, not atomic across tables.
     """
     built = star.build_star(spark.read.parquet(silver_path), num_partitions)
-    counts = []
-    for name in GOLD_TABLES:
-        seen = Observation(f"gold_{name}")
-        built[name].observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(f"{gold_path}/{name}")
-        counts.append((name, seen.get.get("rows", 0)))
-    return _counts_table(spark, "table_name", counts)
+    counts = _write_all(built, gold_path, "gold")
+    return _counts_table(spark, "table_name", [(name, counts[name]) for name in GOLD_TABLES])
 
 
 def read_gold(spark: SparkSession, gold_path: str) -> dict[str, DataFrame]:
@@ -164,12 +180,8 @@ def report_suite(spark: SparkSession, gold_path: str, reports_path: str) -> Data
 
     Any failing report raises; the returned ``(report_name, row_count)`` lists all seven.
     """
-    counts = []
-    for name, df in build_reports(read_gold(spark, gold_path)).items():
-        seen = Observation(f"report_{name}")
-        df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(f"{reports_path}/{name}")
-        counts.append((name, seen.get.get("rows", 0)))
-    return _counts_table(spark, "report_name", counts)
+    counts = _write_all(build_reports(read_gold(spark, gold_path)), reports_path, "report")
+    return _counts_table(spark, "report_name", [(name, counts[name]) for name in REPORT_NAMES])
 
 
 # Reference SQL (DuckDB) for the published row counts -------------------------------------------

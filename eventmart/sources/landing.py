@@ -96,6 +96,9 @@ def write_bronze(bronze: DataFrame, bronze_path: str, mode: str = "append", date
     the ingestion dates in ``dates`` (or in the rows) and leaves every other partition alone,
     so repeating it changes nothing.
     """
+    # Rebalancing by the partition column lets each task write few dates (few, larger
+    # files), and adaptive execution splits a date that is too large for one task.
+    bronze = bronze.hint("rebalance", "ingestion_date")
     if mode == "append":
         bronze.write.mode("append").partitionBy("ingestion_date").parquet(bronze_path)
     elif mode == "replace":
