@@ -94,13 +94,23 @@ def _session_rows(fact: DataFrame) -> DataFrame:
 
 
 def event_transitions(fact: DataFrame) -> DataFrame:
-    """Counts of each event type followed by each type within a (session, user) pair."""
-    w = Window.partitionBy("session_id", "user_id").orderBy(*order_sort(fact))
-    pairs = (
-        _session_rows(fact)
-        .select(F.col("event_type").alias("from_type"), F.lead("event_type").over(w).alias("to_type"))
-        .where(F.col("to_type").isNotNull())
+    """Counts of each event type followed by each type within a (session, user) pair.
+
+    Rows are numbered in (session, user, event order) with the range-partitioned numbering
+    and each is joined to the next number, so even a session holding a large share of all
+    rows is spread over many tasks; the join key is unique, so it cannot skew.
+    """
+    tail = ["event_id"] if "event_id" in fact.columns else [c for c in FACT_ORDER if c not in ("user_id", "session_id")]
+    rows = _session_rows(fact).select("session_id", "user_id", "event_type", *[c for c in tail if c != "event_type"])
+    numbered = number_rows(rows, ["session_id", "user_id", *tail], "_n", 0)
+    cur = numbered.select("_n", "session_id", "user_id", F.col("event_type").alias("from_type"))
+    nxt = numbered.select(
+        (F.col("_n") - 1).alias("_n"),
+        F.col("session_id").alias("_s2"),
+        F.col("user_id").alias("_u2"),
+        F.col("event_type").alias("to_type"),
     )
+    pairs = cur.join(nxt, "_n").where((F.col("session_id") == F.col("_s2")) & (F.col("user_id") == F.col("_u2")))
     counts = pairs.groupBy("from_type", "to_type").agg(F.count(F.lit(1)).alias("transitions"))
     # One row per pair of types: a small table.
     leaving = F.sum("transitions").over(Window.partitionBy("from_type"))
@@ -157,7 +167,11 @@ def cart_abandonment(fact: DataFrame) -> DataFrame:
 
 
 def time_to_first_purchase(fact: DataFrame) -> DataFrame:
-    """Per buyer: first activity, first purchase, hours between them and events before the purchase."""
+    """Per buyer: first activity, first purchase, hours between them and events before the purchase.
+
+    One aggregate finds each user's first time and first purchase; one join of that
+    per-user row back to the user's rows counts the earlier events and reads the purchase time.
+    """
     rows = fact.where(F.col("timestamp").isNotNull()).select("user_id", "event_type", "timestamp", order_key(fact).alias("_k"))
     firsts = (
         rows.groupBy("user_id")
@@ -167,28 +181,22 @@ def time_to_first_purchase(fact: DataFrame) -> DataFrame:
         )
         .where(F.col("_first_buy").isNotNull())
     )
-    buy_time = (
-        rows.where(F.col("event_type") == PURCHASE)
-        .join(firsts.select("user_id", "_first_buy"), "user_id")
-        .where(F.col("_k") == F.col("_first_buy"))
-        .groupBy("user_id")
-        .agg(F.min("timestamp").alias("first_purchase_time"))
-    )
-    before = (
-        rows.join(firsts.select("user_id", "_first_buy"), "user_id")
-        .where(F.col("_k") < F.col("_first_buy"))
-        .groupBy("user_id")
-        .agg(F.count(F.lit(1)).alias("events_before_first_purchase"))
+    per_user = (
+        rows.join(firsts, "user_id")
+        .groupBy("user_id", "first_seen")
+        .agg(
+            F.count(F.when(F.col("_k") < F.col("_first_buy"), F.lit(1))).alias("events_before_first_purchase"),
+            F.min(F.when(F.col("_k") == F.col("_first_buy"), F.col("timestamp"))).alias("first_purchase_time"),
+        )
     )
-    out = firsts.join(buy_time, "user_id").join(before, "user_id", "left")
-    return out.select(
+    return per_user.select(
         "user_id",
         "first_seen",
         "first_purchase_time",
         (F.timestamp_diff("MICROSECOND", "first_seen", "first_purchase_time") / F.lit(3_600_000_000.0)).alias(
             "hours_to_first_purchase"
         ),
-        F.coalesce("events_before_first_purchase", F.lit(0)).cast("bigint").alias("events_before_first_purchase"),
+        F.col("events_before_first_purchase").cast("bigint"),
     )
 
 

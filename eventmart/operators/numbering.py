@@ -3,10 +3,10 @@
 A global ``row_number()`` sorts everything in one task. Instead the rows are
 range-partitioned on the full sort key (Spark samples the key to balance the ranges, so a
 hot leading value is spread over partitions), sorted within each range, and given their
-position inside the range. That sorted, positioned data is checkpointed to the shared
-checkpoint folder once, so the per-range row counts and the final numbers are computed
-from the same materialized ranges: nothing is re-sampled or re-shuffled, and a lost
-executor re-reads the checkpoint instead of recomputing the sort. Each row's number is its
+position inside the range. That sorted, positioned data is written once as Parquet below
+the shared checkpoint folder, so the per-range row counts and the final numbers are
+computed from the same materialized ranges: nothing is re-sampled or re-shuffled, and a
+lost executor re-reads the files instead of recomputing the sort. Each row's number is its
 position plus the rows in all earlier ranges; the per-range counts are one row per
 partition, so broadcasting them is bounded by the partition count.
 """
@@ -20,6 +20,15 @@ _PART = "__range_part"
 _POS = "__range_pos"
 
 
+def _materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once as Parquet below the shared checkpoint folder and read it back."""
+    from eventmart.plans.storage import new_run_dir
+
+    path = new_run_dir(df.sparkSession, "numbering")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def _sort_keys(order_cols):
     return [F.col(c).asc_nulls_first() if isinstance(c, str) else c for c in order_cols]
 
@@ -35,8 +44,8 @@ def number_rows(
 
     Ascending with NULLs first for plain column names; pass Column sort orders for anything
     else. Rows equal in every order column get consecutive numbers in an unspecified order.
-    Runs one job to materialize the sorted ranges (a reliable checkpoint); the result reads
-    that checkpoint.
+    Runs one job to materialize the sorted ranges in the shared folder; the result reads
+    those files.
     """
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -46,7 +55,8 @@ def number_rows(
     positioned = ranged.withColumns(
         # The id's low 33 bits count rows within the partition, in sorted order.
         {_PART: part, _POS: F.monotonically_increasing_id() - F.shiftleft(part.cast("long"), 33)}
-    ).checkpoint(eager=True)
+    )
+    positioned = _materialize(positioned)
     counts = positioned.groupBy(_PART).agg(F.count(F.lit(1)).alias("__range_rows"))
     before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(_PART, F.coalesce(F.sum("__range_rows").over(before), F.lit(0)).alias("__range_offset"))

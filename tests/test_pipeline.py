@@ -179,3 +179,20 @@ def test_users_upsert_ignores_replays(spark, tiny_dir, scratch):
 
 def test_fact_order_columns_are_the_numbering_order():
     assert FACT_ORDER == ["timestamp", "user_id", "session_id", "event_type", "product_id", "amount", "outcome"]
+
+
+@pytest.mark.parametrize("zone", ["America/New_York", "Asia/Kolkata"])
+def test_results_do_not_depend_on_session_time_zone(spark, tiny_dir, zone):
+    from eventmart.operators import activity
+    from eventmart.plans import jobs
+    from tests.compare import assert_same_rows, duck
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        con = duck(tiny_dir)
+        assert_same_rows(jobs.hourly_traffic_profile_job(spark, tiny_dir), con, activity.HOURLY_TRAFFIC_PROFILE_SQL)
+        assert_same_rows(jobs.daily_kpis_job(spark, tiny_dir), con, activity.DAILY_KPIS_SQL)
+        assert_same_rows(jobs.fact_events_job(spark, tiny_dir), con, star.FACT_EVENTS_SQL)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
