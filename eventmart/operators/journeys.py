@@ -209,8 +209,9 @@ def repeat_purchase_gaps(fact: DataFrame) -> DataFrame:
     """
     buys = fact.where(
         (F.col("event_type") == PURCHASE) & (F.col("amount") > 0) & F.col("timestamp").isNotNull()
-    ).select("user_id", "timestamp", *(["event_id"] if "event_id" in fact.columns else FACT_ORDER[1:]))
-    tail = ["event_id"] if "event_id" in fact.columns else FACT_ORDER[2:]
+    )
+    tail = ["event_id"] if "event_id" in fact.columns else [c for c in FACT_ORDER if c not in ("timestamp", "user_id")]
+    buys = buys.select("user_id", "timestamp", *tail)
     numbered = number_rows(buys, ["user_id", "timestamp", *tail], "_n", 0)
     cur = numbered.select("user_id", "timestamp", "_n")
     nxt = numbered.select(F.col("user_id").alias("_u2"), F.col("timestamp").alias("_t2"), (F.col("_n") - 1).alias("_n"))
