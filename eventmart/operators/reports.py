@@ -149,7 +149,7 @@ def user_purchases(fact: DataFrame) -> DataFrame:
         "user_id",
         "purchase_count",
         "total_spent",
-        (F.col("total_spent") / F.col("purchase_count")).cast("double").alias("avg_order_value"),
+        (F.col("total_spent").cast("double") / F.col("purchase_count")).alias("avg_order_value"),
         "first_purchase_date",
         "last_purchase_date",
     )
