@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventmart.functions.ratios import half_up_pct, pct_sql
-from eventmart.operators.numbering import number_rows
+from eventmart.operators.numbering import number_rows, running_max
 from eventmart.operators.star import with_star
 from eventmart.schema import ADD_TO_CART, FACT_ORDER, PRODUCT_VIEW, PURCHASE
 
@@ -122,19 +122,41 @@ def event_transitions(fact: DataFrame) -> DataFrame:
 def purchase_paths(fact: DataFrame, depth: int = 3) -> DataFrame:
     """Purchases counted by the types of the ``depth`` rows before them in the session.
 
-    Also counts purchases whose product equals the latest earlier product view in the session.
+    Also counts purchases whose product equals the latest earlier product view in the
+    session. Rows are numbered in (session, user, event order), so a session's rows are
+    consecutive numbers: the rows before a purchase are found by joining on its number
+    minus 1..depth, and the latest earlier view by a running maximum of view numbers over
+    the numbering order. Both are joins on unique numbers and balanced ranges, so no
+    session, however large, is handled by a single task.
     """
-    w = Window.partitionBy("session_id", "user_id").orderBy(*order_sort(fact))
-    before = w.rowsBetween(Window.unboundedPreceding, -1)
-    lags = [F.lag("event_type", i).over(w) for i in range(depth, 0, -1)]
-    last_view = F.last(F.when(F.col("event_type") == PRODUCT_VIEW, F.col("product_id")), ignorenulls=True).over(before)
-    marked = _session_rows(fact).select(
-        "event_type", "product_id", F.concat_ws(" > ", *lags).alias("path"), last_view.alias("_last_view")
+    unit = ["session_id", "user_id"]
+    tail = ["event_id"] if "event_id" in fact.columns else [c for c in FACT_ORDER if c not in unit]
+    cols = list(dict.fromkeys([*unit, "event_type", "product_id", *tail]))
+    rows = _session_rows(fact).select(*cols)
+    numbered = number_rows(rows, [*unit, *tail], "_n", 0, keep_ranges=True)
+    scanned = running_max(numbered, F.when(F.col("event_type") == PRODUCT_VIEW, F.col("_n")), "_last_view_n")
+    buys = scanned.where(F.col("event_type") == PURCHASE).select(
+        F.col("_n").alias("_buy"), *unit, F.col("product_id").alias("_bought"), "_last_view_n"
     )
-    buys = marked.where(F.col("event_type") == PURCHASE)
-    return buys.groupBy("path").agg(
+    cells = numbered.select("_n", F.col("session_id").alias("_s"), F.col("user_id").alias("_u"), "event_type", "product_id")
+    same_unit = (F.col("_s") == F.col("session_id")) & (F.col("_u") == F.col("user_id"))
+    steps = buys.select("_buy", *unit, F.explode(F.sequence(F.lit(1), F.lit(depth))).alias("_k"))
+    before = (
+        steps.join(cells, steps["_buy"] - steps["_k"] == cells["_n"])
+        .where(same_unit)
+        .groupBy("_buy")
+        .agg(*[F.max(F.when(F.col("_k") == k, F.col("event_type"))).alias(f"_t{k}") for k in range(1, depth + 1)])
+    )
+    last_view = (
+        buys.join(cells, buys["_last_view_n"] == cells["_n"])
+        .where(same_unit)
+        .select("_buy", F.col("product_id").alias("_viewed"))
+    )
+    joined = buys.join(before, "_buy", "left").join(last_view, "_buy", "left")
+    path = F.concat_ws(" > ", *[F.col(f"_t{k}") for k in range(depth, 0, -1)])
+    return joined.groupBy(path.alias("path")).agg(
         F.count(F.lit(1)).alias("purchases"),
-        F.count(F.when(F.col("_last_view") == F.col("product_id"), F.lit(1))).alias("last_view_matches"),
+        F.count(F.when(F.col("_viewed") == F.col("_bought"), F.lit(1))).alias("last_view_matches"),
     )
 
 

@@ -39,13 +39,15 @@ def number_rows(
     index_col: str = "row_index",
     start: int = 1,
     num_partitions: int | None = None,
+    keep_ranges: bool = False,
 ) -> DataFrame:
     """Add ``index_col`` numbering all rows ``start, start+1, ...`` in ``order_cols`` order.
 
     Ascending with NULLs first for plain column names; pass Column sort orders for anything
     else. Rows equal in every order column get consecutive numbers in an unspecified order.
     Runs one job to materialize the sorted ranges in the shared folder; the result reads
-    those files.
+    those files. With ``keep_ranges`` the range id and position columns stay, for
+    ``running_max``.
     """
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -61,6 +63,28 @@ def number_rows(
     before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(_PART, F.coalesce(F.sum("__range_rows").over(before), F.lit(0)).alias("__range_offset"))
     numbered = positioned.join(F.broadcast(offsets), _PART)
-    return numbered.withColumn(index_col, F.col("__range_offset") + F.col(_POS) + F.lit(start)).drop(
-        _PART, _POS, "__range_offset"
+    numbered = numbered.withColumn(index_col, F.col("__range_offset") + F.col(_POS) + F.lit(start)).drop(
+        "__range_offset"
+    )
+    return numbered if keep_ranges else numbered.drop(_PART, _POS)
+
+
+def running_max(numbered: DataFrame, value, out: str) -> DataFrame:
+    """Add ``out``: the largest ``value`` over all rows up to this one in numbering order.
+
+    ``numbered`` must come from ``number_rows(..., keep_ranges=True)``. Each balanced range
+    is scanned by one window task; the maxima of all earlier ranges (one row per range)
+    are carried in with a broadcast join, so no key or group decides a task's size.
+    """
+    value = F.col(value) if isinstance(value, str) else value
+    tagged = numbered.withColumn("__value", value)
+    upto = Window.partitionBy(_PART).orderBy(_POS).rowsBetween(Window.unboundedPreceding, 0)
+    local = tagged.withColumn("__local", F.max("__value").over(upto))
+    per_range = tagged.groupBy(_PART).agg(F.max("__value").alias("__range_max"))
+    earlier = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
+    carry = per_range.select(_PART, F.max("__range_max").over(earlier).alias("__carry"))
+    return (
+        local.join(F.broadcast(carry), _PART)
+        .withColumn(out, F.greatest("__local", "__carry"))
+        .drop("__value", "__local", "__carry")
     )

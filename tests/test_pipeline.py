@@ -196,3 +196,68 @@ def test_results_do_not_depend_on_session_time_zone(spark, tiny_dir, zone):
         assert_same_rows(jobs.fact_events_job(spark, tiny_dir), con, star.FACT_EVENTS_SQL)
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_running_max_matches_window(spark):
+    rnd = random.Random(3)
+    rows = [(i, rnd.choice([None, rnd.randint(0, 1000)])) for i in range(500)]
+    df = spark.createDataFrame(rows, "k int, v int")
+    numbered = numbering.number_rows(df, ["k"], "n", 0, num_partitions=7, keep_ranges=True)
+    got = {r["k"]: r["m"] for r in numbering.running_max(numbered, "v", "m").collect()}
+    best, want = None, {}
+    for k, v in rows:
+        if v is not None:
+            best = v if best is None else max(best, v)
+        want[k] = best
+    assert got == want
+
+
+def _session_brute_force(rows):
+    """Transitions and purchase paths by walking each session's rows in order, in plain Python."""
+    by_unit = {}
+    for r in sorted(rows, key=lambda r: (r["session_id"], r["user_id"], r["timestamp"], r["event_type"], r["product_id"] or "")):
+        by_unit.setdefault((r["session_id"], r["user_id"]), []).append(r)
+    transitions, paths = {}, {}
+    for seq in by_unit.values():
+        for a, b in zip(seq, seq[1:]):
+            transitions[(a["event_type"], b["event_type"])] = transitions.get((a["event_type"], b["event_type"]), 0) + 1
+        for i, r in enumerate(seq):
+            if r["event_type"] != "purchase":
+                continue
+            path = " > ".join(x["event_type"] for x in seq[max(0, i - 3) : i])
+            views = [x for x in seq[:i] if x["event_type"] == "product_view"]
+            hit = bool(views) and views[-1]["product_id"] == r["product_id"]
+            n, m = paths.get(path, (0, 0))
+            paths[path] = (n + 1, m + int(hit))
+    return transitions, paths
+
+
+def test_session_sequences_with_one_huge_session(spark):
+    from eventmart.operators import journeys
+
+    rnd = random.Random(17)
+    types = ["page_view", "product_view", "add_to_cart", "purchase"]
+    rows = []
+    base = dt.datetime(2026, 3, 1)
+    # Made-up sessions: one holds about a third of all rows, the rest are small.
+    for s in range(60):
+        size = 400 if s == 0 else rnd.randint(1, 12)
+        for i in range(size):
+            rows.append(
+                {
+                    "user_id": f"u{s % 7}",
+                    "session_id": f"s{s}",
+                    "timestamp": base + dt.timedelta(minutes=i),
+                    "event_type": rnd.choice(types),
+                    "product_id": f"p{rnd.randint(1, 5)}",
+                    "amount": Decimal("1.00"),
+                    "outcome": None,
+                }
+            )
+    schema = "user_id string, session_id string, timestamp timestamp_ntz, event_type string, product_id string, amount decimal(18,2), outcome string"
+    fact = spark.createDataFrame([tuple(r.values()) for r in rows], schema)
+    transitions, paths = _session_brute_force(rows)
+    got_t = {(r["from_type"], r["to_type"]): r["transitions"] for r in journeys.event_transitions(fact).collect()}
+    got_p = {r["path"]: (r["purchases"], r["last_view_matches"]) for r in journeys.purchase_paths(fact).collect()}
+    assert got_t == transitions
+    assert got_p == paths
