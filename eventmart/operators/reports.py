@@ -80,11 +80,18 @@ def conversion_funnel(fact: DataFrame) -> DataFrame:
     return totals.select(v, c, p, *_funnel_rates(v, c, p))
 
 
-def daily_active_users(fact: DataFrame, n: int = 14) -> DataFrame:
-    """Distinct users and events for the ``n`` latest dates that have events; NULL times excluded."""
+def daily_active_users(fact: DataFrame, n: int = 14, grain: str = "day") -> DataFrame:
+    """Distinct users and events for the ``n`` latest dates that have events; NULL times excluded.
+
+    ``grain="instant"`` groups by the exact event time instead of its date (the ``date``
+    column then holds that instant), for comparison with per-instant reporting.
+    """
+    if grain not in ("day", "instant"):
+        raise ValueError(f"unknown grain: {grain!r}")
+    period = event_date("timestamp") if grain == "day" else F.col("timestamp")
     daily = (
         fact.where(F.col("timestamp").isNotNull())
-        .groupBy(event_date("timestamp").alias("date"))
+        .groupBy(period.alias("date"))
         .agg(F.count_distinct("user_id").alias("unique_users"), F.count(F.lit(1)).alias("total_events"))
     )
     latest = daily.orderBy(F.col("date").desc()).limit(n)

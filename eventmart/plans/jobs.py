@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventmart.operators import activity, approx, customers, feed_audit, journeys, quality, reports, star
+from eventmart.operators import clean as clean_rules
 from eventmart.operators.clean import clean
 from eventmart.plans import layers as layer_jobs
 from eventmart.plans import storage
@@ -37,6 +38,24 @@ def fact_rows_of(spark: SparkSession, tables_dir: str) -> DataFrame:
     return star.fact_rows(silver_of(spark, tables_dir))
 
 
+# Cleaning rules, one at a time ---------------------------------------------------------
+
+
+def clean_required_fields_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bronze rows that have a user and an event type."""
+    return clean_rules.clean_required_fields(bronze_of(spark, tables_dir))
+
+
+def clean_product_rule_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bronze rows except product views, carts and purchases without a product."""
+    return clean_rules.clean_product_rule(bronze_of(spark, tables_dir))
+
+
+def clean_amount_rule_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bronze rows except purchases without an amount."""
+    return clean_rules.clean_amount_rule(bronze_of(spark, tables_dir))
+
+
 # Star schema -------------------------------------------------------------------------
 
 
@@ -64,6 +83,15 @@ def fact_events_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fact_of(spark, tables_dir)
 
 
+def gold_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row count per gold table, computed without writing the tables."""
+    silver = silver_of(spark, tables_dir)
+    built = {name: df for name, df in star.build_star(silver).items() if name != "events"}
+    # The fact has one row per silver row; counting it needs no ids.
+    built["events"] = star.fact_rows(silver)
+    return star.gold_summary({name: built[name] for name in ("users", "sessions", "products", "event_types", "time", "events")})
+
+
 # Business reports ----------------------------------------------------------------------
 
 
@@ -399,3 +427,10 @@ def report_suite_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = storage.new_run_dir(spark, "report-suite")
     _published(spark, tables_dir, run)
     return layer_jobs.report_suite(spark, f"{run}/gold", f"{run}/reports")
+
+
+def bronze_scan_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land the log into a partitioned bronze table, then read every batch back as one table."""
+    run = storage.new_run_dir(spark, "bronze-scan")
+    _land_log(spark, tables_dir, f"{run}/bronze")
+    return bronze_layer.read_bronze(spark, f"{run}/bronze")
