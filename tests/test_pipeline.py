@@ -261,3 +261,12 @@ def test_session_sequences_with_one_huge_session(spark):
     got_p = {r["path"]: (r["purchases"], r["last_view_matches"]) for r in journeys.purchase_paths(fact).collect()}
     assert got_t == transitions
     assert got_p == paths
+
+
+def test_incremental_reads_only_named_partitions(spark, tiny_dir, scratch):
+    bronze = feed.bronze_from_feed(feed.read_feed_lines(spark, tiny_dir), feed.read_feed_files(spark, tiny_dir))
+    landing.write_bronze(bronze, f"{scratch}/bronze")
+    scan = landing.read_bronze(spark, f"{scratch}/bronze", ["2026-03-10"])
+    plan = scan._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(ingestion_date" in plan and "2026-03-10" in plan
+    assert {r["ingestion_date"] for r in scan.select("ingestion_date").distinct().collect()} <= {dt.date(2026, 3, 10)}
