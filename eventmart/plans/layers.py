@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from eventmart.operators import reports, star
 from eventmart.operators.clean import clean
 from eventmart.schema import GOLD_TABLES
-from eventmart.sources.landing import read_bronze, write_bronze
+from eventmart.sources.landing import read_bronze, spread_by_date, write_bronze
 from eventmart.sources.layers import replace_partitions
 
 
@@ -48,7 +48,7 @@ def _counts_table(spark: SparkSession, name_col: str, counts: list[tuple[str, in
 
 def silver_rebuild(spark: SparkSession, bronze_path: str, silver_path: str) -> DataFrame:
     """Clean all bronze history and replace the silver table, partitioned by ingestion_date."""
-    silver = clean(read_bronze(spark, bronze_path)).hint("rebalance", "ingestion_date")
+    silver = spread_by_date(clean(read_bronze(spark, bronze_path)))
     silver.write.mode("overwrite").partitionBy("ingestion_date").parquet(silver_path)
     return spark.read.parquet(silver_path)
 
@@ -60,7 +60,7 @@ def silver_incremental(spark: SparkSession, bronze_path: str, silver_path: str,
     as an empty partition. The result equals a full rebuild over the same bronze rows.
     """
     dates = [_as_date(d) for d in dates]
-    silver = clean(read_bronze(spark, bronze_path, dates)).hint("rebalance", "ingestion_date")
+    silver = spread_by_date(clean(read_bronze(spark, bronze_path, dates)))
     replace_partitions(silver, silver_path, "ingestion_date", dates)
     return spark.read.parquet(silver_path)
 

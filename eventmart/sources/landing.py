@@ -96,9 +96,7 @@ def write_bronze(bronze: DataFrame, bronze_path: str, mode: str = "append", date
     the ingestion dates in ``dates`` (or in the rows) and leaves every other partition alone,
     so repeating it changes nothing.
     """
-    # Rebalancing by the partition column lets each task write few dates (few, larger
-    # files), and adaptive execution splits a date that is too large for one task.
-    bronze = bronze.hint("rebalance", "ingestion_date")
+    bronze = spread_by_date(bronze)
     if mode == "append":
         bronze.write.mode("append").partitionBy("ingestion_date").parquet(bronze_path)
     elif mode == "replace":
@@ -107,6 +105,19 @@ def write_bronze(bronze: DataFrame, bronze_path: str, mode: str = "append", date
         raise ValueError(f"unknown bronze write mode: {mode!r}")
 
 
+def spread_by_date(df: DataFrame) -> DataFrame:
+    """Rebalance rows by ``ingestion_date`` when they arrive in fewer partitions than cores.
+
+    Input split from many files already writes in parallel, each task holding few dates,
+    so it is written as it is (no shuffle). A coarse input, such as one large log file,
+    would otherwise be written by a single task; rebalancing spreads it over the cluster,
+    and adaptive execution splits a date that is too large for one task.
+    """
+    if df.rdd.getNumPartitions() < df.sparkSession.sparkContext.defaultParallelism:
+        return df.hint("rebalance", "ingestion_date")
+    return df
+
+
 def land_batch(
     spark: SparkSession,
     batch_dir: str,
