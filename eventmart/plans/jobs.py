@@ -239,7 +239,10 @@ def customer_clusters_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def churn_model_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return customers.churn_model(fact_rows_of(spark, tables_dir))
+    """Churn probabilities for every population user; logs the model's holdout AUC."""
+    scored = customers.churn_model(fact_rows_of(spark, tables_dir))
+    customers.holdout_auc(scored)
+    return scored
 
 
 # Approximate reports ----------------------------------------------------------------------
