@@ -4,7 +4,8 @@
 ``event_id``; on the unnumbered fact rows it is the same order spelled out as a struct of
 the numbering columns, which within one user or session gives identical results. Per-user
 steps are expressed as aggregates and joins (partially aggregated, so one very active
-user cannot overload a task); per-session sequences use windows over one visit.
+user cannot overload a task). Per-session sequences number the rows in session order over
+balanced ranges and join each row to its neighbours, so no session is one task's work.
 """
 
 from __future__ import annotations
@@ -27,14 +28,7 @@ def order_key(fact: DataFrame) -> Column:
     return F.struct(*[F.col(c) for c in FACT_ORDER])
 
 
-def order_sort(fact: DataFrame) -> list[Column]:
-    """Sort expressions for the fact's event order."""
-    if "event_id" in fact.columns:
-        return [F.col("event_id").asc()]
-    return [F.col(c).asc_nulls_first() for c in FACT_ORDER]
-
-
-def _funnel_table(spark, reached: list[DataFrame], steps: list[str]) -> DataFrame:
+def _funnel_table(reached: list[DataFrame], steps: list[str]) -> DataFrame:
     parts = [
         df.agg(F.count(F.lit(1)).alias("users_reached")).select(
             F.lit(i + 1).alias("step"), F.lit(step).alias("event_type"), "users_reached"
@@ -81,7 +75,7 @@ def ordered_funnel(fact: DataFrame, steps: list[str] = FUNNEL_STEPS, unit: list[
         )
         reached.append(nxt)
         current = nxt
-    return _funnel_table(fact.sparkSession, reached, steps)
+    return _funnel_table(reached, steps)
 
 
 def session_funnel(fact: DataFrame, steps: list[str] = FUNNEL_STEPS) -> DataFrame:
