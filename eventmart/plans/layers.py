@@ -8,6 +8,7 @@ Layer paths are arguments. Every write replaces either a whole table or exactly
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
@@ -126,15 +127,20 @@ def users_dim_upsert(spark: SparkSession, silver_path: str, users_path: str, dat
     """Merge the named batches' silver rows into the stored users table.
 
     New users are inserted; known users' first and last times widen and their session-row
-    counts grow. Merged batch dates are recorded beside the table and a batch merged before
-    is ignored, so replays change nothing. The merged table is checkpointed before it
-    replaces the old one, because it is computed from the files being replaced.
+    counts grow. Each merge writes the merged table to a new folder below ``users_path``
+    and only then records that folder and its batch dates in ``{users_path}_merged_batches``.
+    The current table is the newest recorded folder, so a merge that dies half-way leaves
+    the previous one current, and a batch recorded before is ignored on replay. Nothing is
+    overwritten or deleted.
     """
     log_path = f"{users_path}_merged_batches"
     log = _read_or_none(spark, log_path)
-    done = set() if log is None else {r["ingestion_date"] for r in log.select("ingestion_date").distinct().collect()}
+    # The log has one row per merged batch date: small and bounded by the calendar.
+    entries = [] if log is None else log.select("version", "folder", "ingestion_date").collect()
+    done = {r["ingestion_date"] for r in entries}
+    latest = max(entries, key=lambda r: r["version"], default=None)
+    current = spark.read.parquet(latest["folder"]) if latest is not None else None
     todo = sorted({_as_date(d) for d in dates} - done)
-    current = _read_or_none(spark, users_path)
     if not todo:
         return current if current is not None else star.dim_users(spark.read.parquet(silver_path).where(F.lit(False)))
     batch = spark.read.parquet(silver_path).where(F.col("ingestion_date").isin(todo))
@@ -145,9 +151,12 @@ def users_dim_upsert(spark: SparkSession, silver_path: str, users_path: str, dat
         F.max("last_seen_date").alias("last_seen_date"),
         F.sum("total_events").cast("bigint").alias("total_events"),
     )
-    merged.checkpoint(eager=True).write.mode("overwrite").parquet(users_path)
-    spark.createDataFrame([(d,) for d in todo], "ingestion_date date").write.mode("append").parquet(log_path)
-    return spark.read.parquet(users_path)
+    version = 1 if latest is None else latest["version"] + 1
+    folder = f"{users_path.rstrip('/')}/v{version:06d}-{uuid.uuid4().hex}"
+    merged.write.parquet(folder)
+    record = [(version, folder, d) for d in todo]
+    spark.createDataFrame(record, "version int, folder string, ingestion_date date").write.mode("append").parquet(log_path)
+    return spark.read.parquet(folder)
 
 
 REPORT_NAMES = [

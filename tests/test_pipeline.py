@@ -270,3 +270,16 @@ def test_incremental_reads_only_named_partitions(spark, tiny_dir, scratch):
     plan = scan._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(ingestion_date" in plan and "2026-03-10" in plan
     assert {r["ingestion_date"] for r in scan.select("ingestion_date").distinct().collect()} <= {dt.date(2026, 3, 10)}
+
+
+def test_users_upsert_survives_an_unrecorded_merge(spark, tiny_dir, scratch):
+    bronze = feed.bronze_from_feed(feed.read_feed_lines(spark, tiny_dir), feed.read_feed_files(spark, tiny_dir))
+    landing.write_bronze(bronze, f"{scratch}/bronze")
+    silver = layers.silver_rebuild(spark, f"{scratch}/bronze", f"{scratch}/silver")
+    dates = sorted(r["ingestion_date"] for r in silver.select("ingestion_date").distinct().collect())
+    layers.users_dim_upsert(spark, f"{scratch}/silver", f"{scratch}/users", dates[:3])
+    # A merge that wrote its folder and died before recording it leaves a stray folder.
+    star.dim_users(silver.where(F.col("ingestion_date") == dates[0])).write.parquet(f"{scratch}/users/v000002-stray")
+    out = layers.users_dim_upsert(spark, f"{scratch}/silver", f"{scratch}/users", dates)
+    want = star.dim_users(silver)
+    assert _rows(out, want.columns) == _rows(want, want.columns)
