@@ -283,3 +283,49 @@ def test_users_upsert_survives_an_unrecorded_merge(spark, tiny_dir, scratch):
     out = layers.users_dim_upsert(spark, f"{scratch}/silver", f"{scratch}/users", dates)
     want = star.dim_users(silver)
     assert _rows(out, want.columns) == _rows(want, want.columns)
+
+
+def _python_time(text):
+    """The accepted time shapes, parsed with the standard library (None when not accepted)."""
+    import re
+
+    if text is None or not re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?", text):
+        return None
+    date, clock = text[:10], text[11:]
+    whole, _, fraction = clock.partition(".")
+    try:
+        value = dt.datetime.strptime(f"{date} {whole}", "%Y-%m-%d %H:%M:%S")
+    except ValueError:
+        return None
+    return value.replace(microsecond=int(fraction.ljust(6, "0")) if fraction else 0)
+
+
+def _python_amount(text):
+    import re
+
+    if text is None or not re.fullmatch(r"-?[0-9]+(\.[0-9]{1,2})?", text):
+        return None
+    return Decimal(text).quantize(Decimal("0.01"))
+
+
+def test_parsers_match_a_plain_python_parser(spark):
+    from eventmart.functions.parsing import parse_amount, parse_timestamp
+
+    rnd = random.Random(23)
+    pieces = ["2026", "-", "03", "02", "13", "29", "30", "31", " ", "T", "23", "24", "59", "60", ":", ".", "5", "123456",
+              "1234567", "0", "00", "x", "/", "+", "Z", "  ", ""]
+    times = ["2026-03-01 10:00:00", "2026-03-01T10:00:00.5", "2024-02-29 00:00:00", "2026-02-29 00:00:00", "2024",
+             "2026-03-01", " 2026-03-01 10:00:00", "2026-03-01 10:00:00 ", "1970-01-01 00:00:00", "NaN", None, ""]
+    for _ in range(400):
+        times.append("".join(rnd.choice(pieces) for _ in range(rnd.randint(1, 12))))
+        times.append(
+            f"{rnd.randint(1990, 2030)}-{rnd.randint(0, 13):02d}-{rnd.randint(0, 32):02d}"
+            f"{rnd.choice([' ', 'T', '_'])}{rnd.randint(0, 25):02d}:{rnd.randint(0, 61):02d}:{rnd.randint(0, 61):02d}"
+            + rnd.choice(["", ".", ".1", ".123456", ".1234567"])
+        )
+    amounts = ["10.00", "-5.00", "0.50", "1,012.50", "n/a", "", None, "1.", ".5", "1.234", "007", "-0", " 1.00"]
+    amounts += [f"{rnd.choice(['', '-'])}{rnd.randint(0, 10**6)}{rnd.choice(['', '.1', '.25', '.999'])}" for _ in range(200)]
+    df = spark.createDataFrame([(t, a) for t, a in zip(times, amounts * (len(times) // len(amounts) + 1))], "t string, a string")
+    for r in df.select("t", "a", parse_timestamp("t").alias("pt"), parse_amount("a").alias("pa")).collect():
+        assert r["pt"] == _python_time(r["t"]), r["t"]
+        assert r["pa"] == _python_amount(r["a"]), r["a"]
