@@ -35,7 +35,7 @@ def _write_all(tables: dict[str, DataFrame], root: str, tag: str) -> dict[str, i
 
     def write(item):
         name, df = item
-        seen = Observation(f"{tag}_{name}")
+        seen = Observation(f"{tag}_{name}_{uuid.uuid4().hex}")
         df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(f"{root}/{name}")
         return name, int(seen.get.get("rows", 0))
 

@@ -9,6 +9,7 @@ ingestion date (``yyyy-MM-dd``).
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -133,7 +134,7 @@ def land_batch(
     if isinstance(ingestion_date, str):
         ingestion_date = dt.date.fromisoformat(ingestion_date)
     bronze = add_audit_columns(read_landed_csv(spark, batch_dir), ingestion_date, landed_at)
-    landed = Observation("landed_rows")
+    landed = Observation(f"landed_rows_{uuid.uuid4().hex}")
     observed = bronze.observe(landed, F.count(F.lit(1)).alias("rows"))
     write_bronze(observed, bronze_path, mode, [ingestion_date])
     rows = landed.get.get("rows", 0)

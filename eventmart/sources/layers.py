@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ def replace_partitions(df: DataFrame, path: str, column: str, values: list | Non
     that ``df`` has no rows for is replaced by an empty partition, so a batch whose rows all
     disappeared does not keep its old contents. Returns the values that received rows.
     """
-    seen = Observation("partitions_written")
+    seen = Observation(f"partitions_written_{uuid.uuid4().hex}")
     observed = df.observe(seen, F.collect_set(F.col(column)).alias("values"))
     (
         observed.write.mode("overwrite")
