@@ -329,3 +329,12 @@ def test_parsers_match_a_plain_python_parser(spark):
     for r in df.select("t", "a", parse_timestamp("t").alias("pt"), parse_amount("a").alias("pa")).collect():
         assert r["pt"] == _python_time(r["t"]), r["t"]
         assert r["pa"] == _python_amount(r["a"]), r["a"]
+
+
+def test_refresh_stops_at_a_failed_step(spark, tiny_dir, scratch):
+    bronze = feed.bronze_from_feed(feed.read_feed_lines(spark, tiny_dir), feed.read_feed_files(spark, tiny_dir))
+    # A batch whose rows cannot be produced: landing fails, so nothing after it may run.
+    broken = bronze.withColumn("UserID", F.raise_error(F.lit("unreadable delivery")).cast("string"))
+    with pytest.raises(Exception, match="unreadable delivery"):
+        layers.refresh_batch(spark, broken, "2026-03-10", f"{scratch}/bronze", f"{scratch}/silver", f"{scratch}/gold")
+    assert not os.path.exists(f"{scratch}/silver") and not os.path.exists(f"{scratch}/gold")
