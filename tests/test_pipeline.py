@@ -338,3 +338,13 @@ def test_refresh_stops_at_a_failed_step(spark, tiny_dir, scratch):
     with pytest.raises(Exception, match="unreadable delivery"):
         layers.refresh_batch(spark, broken, "2026-03-10", f"{scratch}/bronze", f"{scratch}/silver", f"{scratch}/gold")
     assert not os.path.exists(f"{scratch}/silver") and not os.path.exists(f"{scratch}/gold")
+
+
+def test_report_suite_fails_when_a_report_fails(spark, scratch):
+    tables = {
+        "ok": spark.range(3).toDF("n"),
+        # Made-up failing report: its rows cannot be computed.
+        "broken": spark.range(3).select(F.raise_error(F.lit("report failed")).cast("long").alias("n")),
+    }
+    with pytest.raises(Exception, match="report failed"):
+        layers._write_all(tables, f"{scratch}/reports", "report")
