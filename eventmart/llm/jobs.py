@@ -5,7 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventmart.llm import contamination, fingerprints, mixing
+from eventmart.llm import (
+    contamination,
+    fingerprints,
+    language_model,
+    mixing,
+    quality_rules,
+    repeated_bytes,
+    repeated_passages,
+)
 from eventmart.llm.staging import staged
 
 
@@ -40,3 +48,28 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's fingerprint and the group of near-duplicates it belongs to."""
     found = fingerprints.near_duplicates(_table(spark, tables_dir, "documents"), shingle=4, radius=4)
     return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def passage_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the 13-word passages that an earlier one has, as a digest."""
+    cut = repeated_passages.remove_repeated_passages(_table(spark, tables_dir, "documents"), window=13)
+    return cut.withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")
+
+
+def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts and rule verdict for every document, with thresholds per language and source."""
+    return quality_rules.apply_quality_rules(_table(spark, tables_dir, "documents"))
+
+
+def byte_string_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the 400-byte strings that occur twice in the corpus, as a digest."""
+    cut = repeated_bytes.remove_repeated_bytes(_table(spark, tables_dir, "documents"), length=400)
+    return cut.withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")
+
+
+def text_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Model and baseline scores of every document; a tenth, chosen by id, is held out of training."""
+    docs = _table(spark, tables_dir, "documents")
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 10 == 0
+    scored = language_model.score_texts(docs, training=~held_out)
+    return scored.withColumn("held_out", ~F.col("trained")).drop("trained")
