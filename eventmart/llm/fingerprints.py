@@ -151,9 +151,13 @@ def _signed(x: int) -> int:
     return x - (1 << 64) if x >> 63 else x
 
 
-def close_links(prints: DataFrame, radius: int) -> DataFrame:
-    """Links (a, b) that connect the distinct numbers of the column ``fingerprint`` within ``radius`` bits."""
-    masks = _block_masks(radius, radius + 3)
+def close_links(prints: DataFrame, radius: int, agreeing: int = 3) -> DataFrame:
+    """Links (a, b) that connect the distinct numbers of the column ``fingerprint`` within ``radius`` bits.
+
+    Only fingerprints that agree in ``agreeing`` of ``radius + agreeing`` blocks are compared:
+    more blocks make smaller buckets, but more of them.
+    """
+    masks = _block_masks(radius, radius + agreeing)
     keys = [F.xxhash64(F.lit(i), F.col("fingerprint").bitwiseAND(F.lit(_signed(m)))) for i, m in enumerate(masks)]
     buckets = prints.select("fingerprint", F.explode(F.array(*keys)).alias("bucket"))
     large = buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > TILE)

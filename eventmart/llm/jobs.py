@@ -10,9 +10,12 @@ from eventmart.llm import (
     fingerprints,
     language_model,
     mixing,
+    quality_model,
     quality_rules,
     repeated_bytes,
     repeated_passages,
+    secrets,
+    similar_lines,
 )
 from eventmart.llm.staging import staged
 
@@ -73,3 +76,21 @@ def text_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 10 == 0
     scored = language_model.score_texts(docs, training=~held_out)
     return scored.withColumn("held_out", ~F.col("trained")).drop("trained")
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely every document is junk or abusive, and whether it is kept."""
+    docs, labels = _table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels")
+    scored = quality_model.score_quality(docs, labels)
+    return scored.select("doc_id", "reject_chance", (F.col("reject_chance") <= 0.5).alias("kept"))
+
+
+def line_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the lines that repeat an earlier one, exactly or nearly."""
+    cut = similar_lines.remove_repeated_lines(_table(spark, tables_dir, "documents"))
+    return cut.select("doc_id", "text", "n_lines_removed")
+
+
+def leaked_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every possible credential in the documents, with the chance that it is one."""
+    return secrets.find_secrets(_table(spark, tables_dir, "documents"))

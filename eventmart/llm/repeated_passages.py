@@ -140,10 +140,10 @@ def later_windows(docs: DataFrame, window: int, sketch_bits: int) -> DataFrame:
                 ]
                 yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), names=["hash", "doc_order", "text_tag", "place"])
 
-    found = staged(docs.mapInArrow(suspects, "hash long, doc_order long, text_tag int, place int"), "repeated-windows")
-    first = found.groupBy("hash").agg(F.min("doc_order").alias("first_doc"), F.max("doc_order").alias("last_doc"))
-    repeated = first.where("first_doc < last_doc").drop("last_doc")
-    later = found.join(repeated, "hash").where("doc_order > first_doc")
+    # Cheaper to find again than to keep: the rows are used twice, but take more room than the texts.
+    found = docs.mapInArrow(suspects, "hash long, doc_order long, text_tag int, place int")
+    first = found.groupBy("hash").agg(F.min("doc_order").alias("first_doc"))
+    later = found.join(first, "hash").where("doc_order > first_doc")
     return later.groupBy("doc_order", "text_tag").agg(F.collect_set("place").alias("places"))
 
 
