@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from eventmart.llm import (
     contamination,
+    credentials,
     fingerprints,
     language_model,
     mixing,
@@ -14,7 +15,6 @@ from eventmart.llm import (
     quality_rules,
     repeated_bytes,
     repeated_passages,
-    secrets,
     similar_lines,
 )
 from eventmart.llm.staging import staged
@@ -93,4 +93,4 @@ def line_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def leaked_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every possible credential in the documents, with the chance that it is one."""
-    return secrets.find_secrets(_table(spark, tables_dir, "documents"))
+    return credentials.find_secrets(_table(spark, tables_dir, "documents"))
