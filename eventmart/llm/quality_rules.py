@@ -46,8 +46,10 @@ def _repeated(group: np.ndarray, value: np.ndarray) -> tuple[np.ndarray, np.ndar
     """Indexes of values found twice or more in their group, and of all but the first of each."""
     key = value ^ mixed(group.astype(np.uint64) + np.uint64(1))
     order = np.argsort(key, kind="stable")
+    if not len(order):
+        return order, order
     same = key[order][1:] == key[order][:-1]
-    return order[np.r_[same, False] | np.r_[False, same]], order[np.r_[False, same]] if len(order) else order
+    return order[np.r_[same, False] | np.r_[False, same]], order[np.r_[False, same]]
 
 
 def _measure_block(data: np.ndarray, bounds: np.ndarray) -> list[np.ndarray]:
