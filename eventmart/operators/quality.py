@@ -181,10 +181,16 @@ def dq_late_events(silver: DataFrame) -> DataFrame:
     ).orderBy("ingestion_date")
 
 
+def short_files(feed_lines: DataFrame, feed_files: DataFrame) -> DataFrame:
+    """Deliveries that hold fewer lines than their sender declared, each delivery counted by itself."""
+    landed = feed_lines.groupBy("file_id").agg(F.count(F.lit(1)).alias("landed_rows"))
+    return feed_files.join(landed, "file_id", "left").where(F.coalesce("landed_rows", F.lit(0)) < F.col("declared_rows"))
+
+
 def quality_metrics(
-    bronze: DataFrame, silver: DataFrame, late: DataFrame, foreign_keys: DataFrame, feed_files: DataFrame
+    bronze: DataFrame, silver: DataFrame, late: DataFrame, foreign_keys: DataFrame, short: DataFrame
 ) -> DataFrame:
-    """The measured value of every data-quality metric, one row per metric."""
+    """The measured value of every data-quality metric, one row per metric; ``short`` as from ``short_files``."""
     b = bronze.agg(
         F.count(F.lit(1)).alias("_bronze"),
         _count_if(rejected_condition()).alias("_rejected"),
@@ -199,14 +205,6 @@ def quality_metrics(
     )
     late_rows = late.select(F.sum("late_rows")).scalar()
     orphans = foreign_keys.select(F.sum("orphan_rows")).scalar()
-    landed = bronze.groupBy("source_file", "ingestion_date").agg(F.count(F.lit(1)).alias("_n"))
-    short_files = (
-        feed_files.select(F.col("file_name").alias("source_file"), F.col("batch_date").alias("ingestion_date"), "declared_rows")
-        .join(landed, ["source_file", "ingestion_date"], "left")
-        .where(F.col("declared_rows").isNotNull() & (F.coalesce("_n", F.lit(0)) < F.col("declared_rows")))
-        .select(F.count(F.lit(1)))
-        .scalar()
-    )
 
     def rate(num, den):
         return F.when(den != 0, num.cast("double") / den.cast("double"))
@@ -219,7 +217,7 @@ def quality_metrics(
         "late_event_rate": rate(F.coalesce(late_rows, F.lit(0)), F.col("_silver")),
         "orphan_fact_rows": F.coalesce(orphans, F.lit(0)).cast("double"),
         "duplicate_line_rate": rate(F.col("_bronze") - distinct_lines, F.col("_bronze")),
-        "short_file_count": short_files.cast("double"),
+        "short_file_count": short.select(F.count(F.lit(1))).scalar().cast("double"),
         "null_session_rate": rate(F.col("_null_session"), F.col("_silver")),
     }
     names = list(values)

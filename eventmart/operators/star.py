@@ -80,18 +80,22 @@ def fact_events(silver: DataFrame, num_partitions: int | None = None) -> DataFra
     return numbered.select("event_id", "user_id", "session_id", "product_id", "event_type", "amount", "outcome", "timestamp")
 
 
-def build_star(silver: DataFrame, num_partitions: int | None = None) -> dict[str, DataFrame]:
-    """All six gold tables by their published names."""
+def dimensions(silver: DataFrame) -> dict[str, DataFrame]:
+    """The five dimensions by their published names."""
     return {
         "users": dim_users(silver),
         "sessions": dim_sessions(silver),
         "products": dim_products(silver),
         "event_types": dim_event_types(silver),
         "time": dim_time(silver),
-        "events": fact_events(silver, num_partitions),
     }
 
 
+def build_star(silver: DataFrame, num_partitions: int | None = None) -> dict[str, DataFrame]:
+    """All six gold tables by their published names."""
+    return dimensions(silver) | {"events": fact_events(silver, num_partitions)}
+
+
 def gold_summary(star: dict[str, DataFrame]) -> DataFrame:
     """Row count per gold table as ``(table_name, row_count)``, six rows, zero counts included."""
     parts = [df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count") for name, df in star.items()]

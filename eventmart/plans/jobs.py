@@ -86,10 +86,8 @@ def fact_events_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def gold_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Row count per gold table, computed without writing the tables."""
     silver = silver_of(spark, tables_dir)
-    built = {name: df for name, df in star.build_star(silver).items() if name != "events"}
     # The fact has one row per silver row; counting it needs no ids.
-    built["events"] = star.fact_rows(silver)
-    return star.gold_summary({name: built[name] for name in ("users", "sessions", "products", "event_types", "time", "events")})
+    return star.gold_summary(_star_keys(silver))
 
 
 # Business reports ----------------------------------------------------------------------
@@ -279,9 +277,7 @@ def dq_rule_violations_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _star_keys(silver: DataFrame) -> dict[str, DataFrame]:
     """The five dimensions and the fact's rows; key checks never need the fact's ids."""
-    built = {name: df for name, df in star.build_star(silver).items() if name != "events"}
-    built["events"] = star.fact_rows(silver)
-    return built
+    return star.dimensions(silver) | {"events": star.fact_rows(silver)}
 
 
 def dq_dimension_cardinality_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -320,7 +316,7 @@ def dq_thresholds_job(spark: SparkSession, tables_dir: str) -> DataFrame:
         silver,
         quality.dq_late_events(silver),
         quality.dq_foreign_keys(built),
-        read_feed_files(spark, tables_dir),
+        quality.short_files(read_feed_lines(spark, tables_dir), read_feed_files(spark, tables_dir)),
     )
     return quality.dq_thresholds(metrics, read_table(spark, tables_dir, "quality_limits"))
 

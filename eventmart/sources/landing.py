@@ -35,7 +35,8 @@ def read_landed_csv(spark: SparkSession, batch_dir: str) -> DataFrame:
 
 def source_file_of(path: Column) -> Column:
     """The sender's file name from a landed file's full path."""
-    return F.url_decode(F.regexp_extract(path, _SOURCE_FILE_PATTERN, 1))
+    # Paths are percent-encoded, but a plus sign stands for itself.
+    return F.url_decode(F.replace(F.regexp_extract(path, _SOURCE_FILE_PATTERN, 1), F.lit("+"), F.lit("%2B")))
 
 
 def batch_date_of(path: Column) -> Column:
@@ -51,6 +52,7 @@ def csv_reader(spark: SparkSession, streaming: bool = False):
         .option("header", True)
         .option("enforceSchema", False)
         .option("mode", "PERMISSIVE")
+        .option("escape", '"')
         .option("recursiveFileLookup", True)
         .option("pathGlobFilter", "*.csv")
     )
@@ -107,16 +109,12 @@ def write_bronze(bronze: DataFrame, bronze_path: str, mode: str = "append", date
 
 
 def spread_by_date(df: DataFrame) -> DataFrame:
-    """Rebalance rows by ``ingestion_date`` when they arrive in fewer partitions than cores.
+    """Rebalance rows by ``ingestion_date`` before a partitioned write.
 
-    Input split from many files already writes in parallel, each task holding few dates,
-    so it is written as it is (no shuffle). A coarse input, such as one large log file,
-    would otherwise be written by a single task; rebalancing spreads it over the cluster,
-    and adaptive execution splits a date that is too large for one task.
+    Each task then writes few dates, and adaptive execution splits a date that is too large
+    for one task, whatever files the rows came from.
     """
-    if df.rdd.getNumPartitions() < df.sparkSession.sparkContext.defaultParallelism:
-        return df.hint("rebalance", "ingestion_date")
-    return df
+    return df.hint("rebalance", "ingestion_date")
 
 
 def land_batch(
