@@ -147,7 +147,7 @@ def later_windows(docs: DataFrame, window: int, sketch_bits: int) -> DataFrame:
     return later.groupBy("doc_order", "text_tag").agg(F.collect_set("place").alias("places"))
 
 
-def remove_repeated_passages(docs: DataFrame, window: int = 13, sketch_bits: int = 28) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, window: int = 13, sketch_bits: int = 29) -> DataFrame:
     """(doc_id, n_words, n_removed, kept) for every row of ``docs`` (``doc_id``, ``text``).
 
     A word goes if a window of ``window`` words over it also starts in a document with a smaller
