@@ -1,8 +1,8 @@
 """Customer analytics: RFM scores and segments, segment value, the CRM profile, clusters and churn.
 
-Scores rank buyers against each other without a global window: buyers are numbered in
-value order with the range-partitioned numbering, and the count of strictly worse buyers
-is the smallest number among buyers tied on that value.
+Scores rank buyers against each other without a global window: buyers are counted per
+distinct value first, so a value that most buyers share is one row, and a running total over
+those counts in value order gives the number of strictly worse buyers.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventmart.functions.ratios import half_up_pct, mean_half_up, money_mean_sql, pct_sql, to_cents
-from eventmart.operators.numbering import number_rows
+from eventmart.operators.numbering import number_rows, running_total
 from eventmart.operators.star import with_star
 from eventmart.schema import MONEY_SUM_TYPE, PURCHASE
 
@@ -31,12 +31,12 @@ RFM_SEGMENTS = [
 RFM_DEFAULT_SEGMENT = "regular"
 
 
-def _worse_counts(df: DataFrame, key: str, value: str, larger_is_worse: bool, out: str) -> DataFrame:
-    """For each row, the number of rows strictly worse on ``value``, as column ``out``."""
+def _worse_counts(df: DataFrame, value: str, larger_is_worse: bool, out: str) -> DataFrame:
+    """For each distinct ``value``, the number of rows strictly worse, as column ``out``."""
     order = F.col(value).desc() if larger_is_worse else F.col(value).asc()
-    numbered = number_rows(df.select(key, value), [order], "_pos", 0)
-    first_pos = numbered.groupBy(value).agg(F.min("_pos").alias(out))
-    return df.select(key, value).join(first_pos, value).select(key, out)
+    sizes = df.groupBy(value).agg(F.count(F.lit(1)).alias("_rows"))
+    summed = running_total(number_rows(sizes, [order], "_pos", keep_ranges=True), "_rows", "_upto")
+    return summed.select(value, (F.col("_upto") - F.col("_rows")).alias(out))
 
 
 def _score(worse: str, buyers) -> F.Column:
@@ -58,10 +58,10 @@ def rfm_segments(purchases: DataFrame, as_of=dt.date(2026, 5, 1)) -> DataFrame:
         F.col("total_spent").cast(MONEY_SUM_TYPE).alias("monetary"),
     )
     n = buyers.select(F.count(F.lit(1))).scalar()
-    r = _worse_counts(buyers, "user_id", "recency_days", True, "_wr")
-    f = _worse_counts(buyers, "user_id", "frequency", False, "_wf")
-    m = _worse_counts(buyers, "user_id", "monetary", False, "_wm")
-    scored = buyers.join(r, "user_id").join(f, "user_id").join(m, "user_id").select(
+    r = _worse_counts(buyers, "recency_days", True, "_wr")
+    f = _worse_counts(buyers, "frequency", False, "_wf")
+    m = _worse_counts(buyers, "monetary", False, "_wm")
+    scored = buyers.join(r, "recency_days").join(f, "frequency").join(m, "monetary").select(
         "user_id",
         "recency_days",
         "frequency",
@@ -147,13 +147,18 @@ def cluster_features(activity: DataFrame, fact: DataFrame, as_of=dt.date(2026, 5
 
 
 def customer_clusters(activity: DataFrame, fact: DataFrame, k: int = 4, seed: int = 7, max_iter: int = 300) -> DataFrame:
-    """k-means over standardized features, run to convergence; returns ``(user_id, cluster)``."""
+    """k-means over standardized features, run to convergence; returns ``(user_id, cluster)``.
+
+    Raises RuntimeError if the centres still move after ``max_iter`` rounds.
+    """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import VectorAssembler
 
     feats = cluster_features(activity, fact)
     vec = VectorAssembler(inputCols=CLUSTER_FEATURES, outputCol="features").transform(feats)
     model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=0.0, initMode="k-means||").fit(vec)
+    if model.summary.numIter >= max_iter:
+        raise RuntimeError(f"k-means has not converged after {max_iter} rounds")
     return model.transform(vec).select("user_id", F.col("prediction").cast("int").alias("cluster"))
 
 

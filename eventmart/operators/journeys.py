@@ -3,8 +3,8 @@
 "Earlier" and "later" always mean the fact's event order. On a numbered fact that is
 ``event_id``; on the unnumbered fact rows it is the same order spelled out as a struct of
 the numbering columns, which within one user or session gives identical results. Per-user
-steps are expressed as aggregates and joins (partially aggregated, so one very active
-user cannot overload a task). Per-session sequences number the rows in session order over
+steps are aggregates and joins in which the rows of each user are spread over several
+tasks, so one very active user cannot overload a task. Per-session sequences number the rows in session order over
 balanced ranges and join each row to its neighbours, so no session is one task's work.
 """
 
@@ -19,6 +19,8 @@ from eventmart.operators.star import with_star
 from eventmart.schema import ADD_TO_CART, FACT_ORDER, PRODUCT_VIEW, PURCHASE
 
 FUNNEL_STEPS = [PRODUCT_VIEW, ADD_TO_CART, PURCHASE]
+#: Tasks over which the rows of one user (or session) are spread.
+SPREAD = 16
 
 
 def order_key(fact: DataFrame) -> Column:
@@ -28,6 +30,17 @@ def order_key(fact: DataFrame) -> Column:
     return F.struct(*[F.col(c) for c in FACT_ORDER])
 
 
+def _with_unit_values(rows: DataFrame, per_unit: DataFrame, unit: list[str]) -> DataFrame:
+    """``rows`` joined to the one row of their unit, each unit spread over ``SPREAD`` values of ``_part``.
+
+    Group the result by the unit and ``_part`` first: that needs no shuffle and leaves at most
+    ``SPREAD`` rows per unit.
+    """
+    copies = per_unit.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
+    parted = rows.withColumn("_part", F.pmod(F.xxhash64("_k"), F.lit(SPREAD)).cast("int"))
+    return parted.join(copies, [*unit, "_part"])
+
+
 def _funnel_table(reached: list[DataFrame], steps: list[str]) -> DataFrame:
     parts = [
         df.agg(F.count(F.lit(1)).alias("users_reached")).select(
@@ -55,7 +68,7 @@ def ordered_funnel(fact: DataFrame, steps: list[str] = FUNNEL_STEPS, unit: list[
     """Units reaching each step in order: step s+1 needs a later row than the first qualifying row of step s.
 
     Each step is one grouped aggregate (first qualifying row per unit) and one join of that
-    per-unit result back to the next step's rows.
+    per-unit result back to the next step's rows, spread so that no unit is one task's work.
     """
     unit = list(unit)
     rows = fact.where(F.col("timestamp").isNotNull())
@@ -67,11 +80,12 @@ def ordered_funnel(fact: DataFrame, steps: list[str] = FUNNEL_STEPS, unit: list[
     reached.append(current)
     for step in steps[1:]:
         nxt = (
-            rows.where(F.col("event_type") == step)
-            .join(current.withColumnRenamed("_first", "_prev"), unit)
+            _with_unit_values(rows.where(F.col("event_type") == step), current.withColumnRenamed("_first", "_prev"), unit)
             .where(F.col("_k") > F.col("_prev"))
-            .groupBy(*unit)
+            .groupBy(*unit, "_part")
             .agg(F.min("_k").alias("_first"))
+            .groupBy(*unit)
+            .agg(F.min("_first").alias("_first"))
         )
         reached.append(nxt)
         current = nxt
@@ -198,12 +212,14 @@ def time_to_first_purchase(fact: DataFrame) -> DataFrame:
         .where(F.col("_first_buy").isNotNull())
     )
     per_user = (
-        rows.join(firsts, "user_id")
-        .groupBy("user_id", "first_seen")
+        _with_unit_values(rows, firsts, ["user_id"])
+        .groupBy("user_id", "_part", "first_seen")
         .agg(
-            F.count(F.when(F.col("_k") < F.col("_first_buy"), F.lit(1))).alias("events_before_first_purchase"),
-            F.min(F.when(F.col("_k") == F.col("_first_buy"), F.col("timestamp"))).alias("first_purchase_time"),
+            F.count(F.when(F.col("_k") < F.col("_first_buy"), F.lit(1))).alias("_before"),
+            F.min(F.when(F.col("_k") == F.col("_first_buy"), F.col("timestamp"))).alias("_bought_at"),
         )
+        .groupBy("user_id", "first_seen")
+        .agg(F.sum("_before").alias("events_before_first_purchase"), F.min("_bought_at").alias("first_purchase_time"))
     )
     return per_user.select(
         "user_id",

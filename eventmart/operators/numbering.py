@@ -69,22 +69,33 @@ def number_rows(
     return numbered if keep_ranges else numbered.drop(_PART, _POS)
 
 
-def running_max(numbered: DataFrame, value, out: str) -> DataFrame:
-    """Add ``out``: the largest ``value`` over all rows up to this one in numbering order.
-
-    ``numbered`` must come from ``number_rows(..., keep_ranges=True)``. Each balanced range
-    is scanned by one window task; the maxima of all earlier ranges (one row per range)
-    are carried in with a broadcast join, so no key or group decides a task's size.
-    """
+def _running(numbered: DataFrame, value, out: str, fold, merge) -> DataFrame:
+    """Fold ``value`` over all rows up to each one; earlier ranges come in as one row each."""
     value = F.col(value) if isinstance(value, str) else value
     tagged = numbered.withColumn("__value", value)
     upto = Window.partitionBy(_PART).orderBy(_POS).rowsBetween(Window.unboundedPreceding, 0)
-    local = tagged.withColumn("__local", F.max("__value").over(upto))
-    per_range = tagged.groupBy(_PART).agg(F.max("__value").alias("__range_max"))
+    local = tagged.withColumn("__local", fold("__value").over(upto))
+    per_range = tagged.groupBy(_PART).agg(fold("__value").alias("__range_value"))
     earlier = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
-    carry = per_range.select(_PART, F.max("__range_max").over(earlier).alias("__carry"))
+    carry = per_range.select(_PART, fold("__range_value").over(earlier).alias("__carry"))
     return (
         local.join(F.broadcast(carry), _PART)
-        .withColumn(out, F.greatest("__local", "__carry"))
+        .withColumn(out, merge(F.col("__local"), F.col("__carry")))
         .drop("__value", "__local", "__carry")
     )
+
+
+def running_max(numbered: DataFrame, value, out: str) -> DataFrame:
+    """Add ``out``: the largest ``value`` over all rows up to this one in numbering order.
+
+    ``numbered`` must come from ``number_rows(..., keep_ranges=True)``. Each balanced range
+    is scanned by one window task; the maxima of all earlier ranges (one row per range)
+    are carried in with a broadcast join, so no key or group decides a task's size.
+    """
+    return _running(numbered, value, out, F.max, F.greatest)
+
+
+def running_total(numbered: DataFrame, value, out: str) -> DataFrame:
+    """Add ``out``: the sum of ``value`` up to and including this row; works like ``running_max``."""
+    zero = F.lit(0)
+    return _running(numbered, value, out, F.sum, lambda a, b: F.coalesce(a, zero) + F.coalesce(b, zero))

@@ -22,12 +22,17 @@ from eventmart.schema import MONEY_SUM_TYPE, PURCHASE
 
 DEFAULT_SINCE = dt.datetime(2026, 3, 1)
 LATENESS = "21 days"
-_EPOCH = dt.datetime(1970, 1, 1)
 
 
 def _instant(ts: str = "timestamp"):
-    micros = F.timestamp_diff("MICROSECOND", F.lit(_EPOCH).cast("timestamp_ntz"), F.col(ts))
-    return F.timestamp_micros(micros)
+    """The instant at which a clock in UTC shows ``ts``, to the second, in any session time zone."""
+    days = F.unix_date(F.to_date(ts)).cast("long")
+    return F.timestamp_seconds(days * 86400 + F.hour(ts) * 3600 + F.minute(ts) * 60 + F.second(ts))
+
+
+def _hour(ts: str = "timestamp"):
+    """The start of the wall-clock hour, without a time zone."""
+    return F.to_date(ts).cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.hour(ts))
 
 
 def timed_events(silver: DataFrame, since=DEFAULT_SINCE, lateness: str = LATENESS) -> DataFrame:
@@ -40,7 +45,7 @@ def hourly_event_counts(silver: DataFrame, since=DEFAULT_SINCE, lateness: str =
     """Events per wall-clock hour and event type."""
     rows = timed_events(silver, since, lateness)
     return rows.groupBy(
-        F.window("_event_time", "1 hour"), F.date_trunc("hour", "timestamp").alias("window_start"), "event_type"
+        F.window("_event_time", "1 hour"), _hour().alias("window_start"), "event_type"
     ).agg(F.count(F.lit(1)).alias("events"))
 
 
@@ -76,6 +81,14 @@ def start_change_log(
     return writer.start()
 
 
+def finish(query: StreamingQuery) -> None:
+    """Wait for a stream that ends by itself; raise RuntimeError if rows came too late to be counted."""
+    query.awaitTermination()
+    late = sum(state.numRowsDroppedByWatermark for p in query.recentProgress for state in p.stateOperators)
+    if late:
+        raise RuntimeError(f"{late} rows arrived later than the allowed lateness and were not counted")
+
+
 def latest(spark: SparkSession, log_path: str, keys: list[str]) -> DataFrame:
     """The newest value of every key in a change log (the live table)."""
     log = spark.read.parquet(log_path)
