@@ -198,6 +198,16 @@ def test_results_do_not_depend_on_session_time_zone(spark, tiny_dir, zone):
         spark.conf.set("spark.sql.session.timeZone", before)
 
 
+def test_running_total_counts_all_earlier_ranges(spark):
+    df = spark.range(500).selectExpr("id AS k", "IF(id % 7 = 0, NULL, id % 5) AS v")
+    numbered = numbering.number_rows(df, ["k"], "n", keep_ranges=True, num_partitions=5)
+    got = {r["k"]: r["t"] for r in numbering.running_total(numbered, "v", "t").collect()}
+    total = 0
+    for k in range(500):
+        total += 0 if k % 7 == 0 else k % 5
+        assert got[k] == total
+
+
 def test_running_max_matches_window(spark):
     rnd = random.Random(3)
     rows = [(i, rnd.choice([None, rnd.randint(0, 1000)])) for i in range(500)]
