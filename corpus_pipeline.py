@@ -31,11 +31,13 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each group of near-duplicates, the one with the smallest id.
 
-    Of rows that share that id, one stays. A group without any id keeps one row.
+    Every group keeps exactly one row, also if its ids are missing or stand in other groups too.
     """
-    groups = fingerprints.near_duplicates(docs, shingle=4, radius=4)
-    kept = staged(groups.where("doc_id <=> component_id").select(F.col("doc_id").alias("kept_id")).distinct(), "kept-ids")
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi").dropDuplicates(["doc_id"])
+    keyed = docs.withColumn("row_key", F.xxhash64("doc_id", "text"))
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key")
+    groups = fingerprints.near_duplicates(keyed.select(order.alias("doc_id"), "text"), shingle=4, radius=4)
+    kept = staged(groups.where("doc_id <=> component_id").select("doc_id.row_key").distinct(), "kept-rows")
+    return keyed.join(kept, "row_key", "left_semi").dropDuplicates(["row_key"]).select(*docs.columns)
 
 
 def drop_benchmark_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -9,3 +9,11 @@ def test_every_stage_keeps_the_columns(spark, odd_dir):
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, docs, odd_dir).columns == docs.columns
         assert stage(spark, docs.limit(0), odd_dir).count() == 0
+
+
+def test_each_group_keeps_one_document_whatever_its_id(spark):
+    # Made-up texts: two without an id, two that share one, and a copy of each.
+    texts = [" ".join(f"{name}{i}" for i in range(30)) for name in ("oak", "elm", "ash", "fir")]
+    rows = [*zip([None, None, 7, 7], texts), *zip([None, 3, 8, 7], texts)]
+    kept = corpus_pipeline.keep_one_of_each_group(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert sorted(map(tuple, kept.collect()), key=lambda r: texts.index(r[1])) == list(zip([None, 3, 7, 7], texts))
