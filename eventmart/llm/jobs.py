@@ -10,12 +10,15 @@ from eventmart.llm import (
     credentials,
     fingerprints,
     language_model,
+    manifest,
     mixing,
+    near_copies,
     quality_model,
     quality_rules,
     repeated_bytes,
     repeated_passages,
     similar_lines,
+    spelling,
 )
 from eventmart.llm.staging import staged
 
@@ -94,3 +97,48 @@ def line_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
 def leaked_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every possible credential in the documents, with the chance that it is one."""
     return credentials.find_secrets(_table(spark, tables_dir, "documents"))
+
+
+def dataset_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The Merkle manifest of the documents, checked against a copy in which every third text lost its capitals."""
+    docs = _table(spark, tables_dir, "documents")
+    altered = F.when(F.crc32(F.col("doc_id").cast("string")) % 3 == 0, F.translate("text", spelling.UPPER, spelling.LOWER)).otherwise(F.col("text"))
+    fields = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    rows = docs.select(
+        "doc_id",
+        F.col("lang").alias("part"),
+        manifest.row_hash(*fields, F.col("text")).alias("hash"),
+        manifest.row_hash(*fields, altered).alias("presented"),
+    )
+    built = manifest.build_manifest(rows)
+    root = F.lit(built.root)
+    return manifest.check_rows(built).select(
+        "doc_id",
+        F.col("hash").alias("leaf"),
+        F.col("part_hash").alias("subroot"),
+        root.alias("root"),
+        F.sha2("siblings", 256).alias("proof_sha256"),
+        "folded_root",
+        (F.col("folded_root") == root).alias("verified"),
+    )
+
+
+def spelling_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Frequent words of the documents with the more frequent spelling that each may stand for.
+
+    One word in 199, chosen by its document and spelling, first loses a letter, so that there
+    are slips of the pen to find.
+    """
+    docs = _table(spark, tables_dir, "documents")
+    runs = docs.select("doc_id", F.explode(spelling.letter_runs(F.col("text"))).alias("run")).where(F.length("run") >= 6)
+    chance = F.crc32(F.concat_ws(":", "doc_id", "run"))
+    at = (chance % F.length("run")).cast("int")
+    shorter = F.concat(F.substring("run", F.lit(1), at), F.substring("run", at + 2, F.length("run")))
+    words = runs.select(F.when(chance % 199 == 0, shorter).otherwise(F.col("run")).alias("word")).where(F.length("word") >= 6)
+    return spelling.group_spellings(words.groupBy("word").agg(F.count(F.lit(1)).alias("n")).where("n >= 5"), ratio=5)
+
+
+def near_copy_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share 85% of their three-word shingles, and the one of each group to keep."""
+    found = near_copies.near_copies(_table(spark, tables_dir, "documents"), length=3, percent=85)
+    return found.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
