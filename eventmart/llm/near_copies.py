@@ -188,7 +188,8 @@ def exact_links(docs: DataFrame, sets: DataFrame, loose: DataFrame, length: int,
     tiles = F.ceil(F.greatest(F.sum("n_shingles") / TILE_SHINGLES, F.count(F.lit(1)) / TILE_TEXTS))
     of_group = members.groupBy("component").agg(tiles.alias("tiles"))
     dealt = members.join(of_group, "component").select(F.col("key").alias("row"), tile_pairs("component", "key", F.col("tiles")).alias("buckets"))
-    texts = docs.select("row", "text").join(staged(dealt, "similar-groups"), "row")
+    # The groups grow with the corpus, so they are never broadcast, not even while they are small.
+    texts = docs.select("row", "text").join(staged(dealt, "similar-groups").hint("merge"), "row")
     return by_bucket(texts.select(F.explode("buckets").alias("bucket"), F.col("row").alias("key"), "text"), compare, "a binary, b binary", TEXTS_AT_ONCE)
 
 
