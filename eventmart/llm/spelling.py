@@ -26,7 +26,7 @@ UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 LETTERS = 90  # a-z and the 64 characters from U+00C0
 SAMPLE = 1 << 17
 BOX = 4096
-SMALL_BOX = 32
+SMALL_BOX = 8
 CUTS = 3
 CELLS_AT_ONCE = 1 << 22
 
