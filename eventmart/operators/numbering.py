@@ -99,3 +99,14 @@ def running_total(numbered: DataFrame, value, out: str) -> DataFrame:
     """Add ``out``: the sum of ``value`` up to and including this row; works like ``running_max``."""
     zero = F.lit(0)
     return _running(numbered, value, out, F.sum, lambda a, b: F.coalesce(a, zero) + F.coalesce(b, zero))
+
+
+def previous_row(numbered: DataFrame, columns: list[str], out: str) -> DataFrame:
+    """Add ``out``: a struct of ``columns`` of the row numbered just before this one, NULL for the first; works like ``running_max``."""
+    row = F.struct(*columns)
+    before = F.lag(row).over(Window.partitionBy(_PART).orderBy(_POS))
+    last = numbered.groupBy(_PART).agg(F.max_by(row, F.col(_POS)).alias("__last"))
+    carry = last.select(_PART, F.lag("__last").over(Window.orderBy(_PART)).alias("__carry"))
+    return numbered.withColumn("__before", before).join(F.broadcast(carry), _PART).withColumn(
+        out, F.coalesce("__before", "__carry")
+    ).drop("__before", "__carry")

@@ -10,11 +10,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventmart.operators import activity, approx, customers, feed_audit, journeys, quality, reports, star
+from eventmart.operators import (
+    activity,
+    approx,
+    baskets,
+    customers,
+    dashboards,
+    feed_audit,
+    identity,
+    journeys,
+    quality,
+    reports,
+    star,
+    visits,
+)
 from eventmart.operators import clean as clean_rules
 from eventmart.operators.clean import clean
 from eventmart.plans import layers as layer_jobs
-from eventmart.plans import storage
+from eventmart.plans import gates, storage
 from eventmart.sources import landing as bronze_layer
 from eventmart.sources.feed import bronze_from_feed, read_feed_files, read_feed_lines, read_table
 
@@ -347,6 +360,32 @@ def batch_quality_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame
     )
 
 
+# Customers, channels and baskets ---------------------------------------------------------
+
+
+def linked_customers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return identity.linked_customers(silver_of(spark, tables_dir))
+
+
+def session_gap_sessions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return visits.gap_sessions(fact_rows_of(spark, tables_dir))
+
+
+def channel_kpi_cube_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silver rows carry the name of their file; here the sending system takes its place."""
+    files = read_feed_files(spark, tables_dir).withColumn("file_name", F.col("source_system"))
+    silver = clean(bronze_from_feed(read_feed_lines(spark, tables_dir), files))
+    return dashboards.channel_kpi_cube(silver.withColumnRenamed("source_file", "channel"))
+
+
+def revenue_restatements_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return dashboards.revenue_restatements(silver_of(spark, tables_dir))
+
+
+def product_pairs_exact_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return baskets.product_pairs(fact_rows_of(spark, tables_dir))
+
+
 # Jobs that write layers ---------------------------------------------------------------------
 # Each run writes below a new folder in the session's shared folder (see plans.storage).
 
@@ -433,3 +472,19 @@ def bronze_scan_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = storage.new_run_dir(spark, "bronze-scan")
     _land_log(spark, tables_dir, f"{run}/bronze")
     return bronze_layer.read_bronze(spark, f"{run}/bronze")
+
+
+def deduplicated_events_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land the log, then store one row per real event and quarantine the rejected lines."""
+    run = storage.new_run_dir(spark, "events-once")
+    _land_log(spark, tables_dir, f"{run}/bronze")
+    return gates.store_events_once(spark, f"{run}/bronze", f"{run}/events", f"{run}/quarantine")
+
+
+def gated_batch_publish_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land every batch, then publish only those within the quality limits."""
+    run = storage.new_run_dir(spark, "gated-publish")
+    _land_log(spark, tables_dir, f"{run}/bronze")
+    files = read_feed_files(spark, tables_dir)
+    short = quality.short_files(read_feed_lines(spark, tables_dir), files)
+    return gates.publish_good_batches(spark, f"{run}/bronze", files, short, read_table(spark, tables_dir, "quality_limits"), run)

@@ -2,7 +2,7 @@
 
 import pytest
 
-from eventmart.operators import activity, customers, feed_audit, journeys, quality, reports, star
+from eventmart.operators import activity, baskets, customers, dashboards, feed_audit, journeys, quality, reports, star, visits
 from eventmart.plans import jobs
 from tests.compare import assert_same_rows, duck
 
@@ -56,6 +56,10 @@ CASES = [
     ("duplicate_event_report", jobs.duplicate_event_report_job, feed_audit.DUPLICATE_EVENT_REPORT_SQL),
     ("batch_lateness", jobs.batch_lateness_job, feed_audit.BATCH_LATENESS_SQL),
     ("batch_quality_summary", jobs.batch_quality_summary_job, feed_audit.BATCH_QUALITY_SUMMARY_SQL),
+    ("session_gap_sessions", jobs.session_gap_sessions_job, visits.GAP_SESSIONS_SQL),
+    ("channel_kpi_cube", jobs.channel_kpi_cube_job, dashboards.CHANNEL_KPI_CUBE_SQL),
+    ("revenue_restatements", jobs.revenue_restatements_job, dashboards.REVENUE_RESTATEMENTS_SQL),
+    ("product_pairs_exact", jobs.product_pairs_exact_job, baskets.PRODUCT_PAIRS_SQL),
 ]
 
 
