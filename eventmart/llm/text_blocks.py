@@ -15,6 +15,7 @@ import pyarrow as pa
 
 BLOCK = 1 << 21
 PIECE = 1 << 18
+FOLD_AT = 1 << 21
 BASE = np.uint64(0x9E3779B97F4A7C15 | 1)
 INVERSE = np.uint64(pow(0x9E3779B97F4A7C15 | 1, -1, 1 << 64))
 
@@ -104,3 +105,23 @@ def covered(at: np.ndarray, length: int, n: int) -> np.ndarray:
     """Mask of the ``n`` items that lie in a run of ``length`` starting at some position of ``at``."""
     change = np.bincount(at, minlength=n + 1)[: n + 1] - np.bincount(at + length, minlength=n + 1)[: n + 1]
     return np.cumsum(change)[:n] > 0
+
+
+class Tally:
+    """Counts of numbers, folded together whenever many have gathered."""
+
+    def __init__(self):
+        self.keys, self.counts, self.size = [], [], 0
+
+    def add(self, keys: np.ndarray, counts: np.ndarray) -> None:
+        self.keys.append(keys)
+        self.counts.append(counts)
+        self.size += len(keys)
+        if self.size > FOLD_AT and len(self.keys) > 8:
+            self.fold()
+
+    def fold(self) -> tuple[np.ndarray, np.ndarray]:
+        keys, at = np.unique(np.concatenate([np.empty(0, np.int64), *self.keys]), return_inverse=True)
+        counts = np.bincount(at, np.concatenate([np.empty(0), *self.counts]), len(keys)).astype(np.int64)
+        self.keys, self.counts, self.size = [keys], [counts], len(keys)
+        return keys, counts
