@@ -153,6 +153,32 @@ def dq_foreign_keys(star: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
+def star_faults(star: dict[str, DataFrame]) -> DataFrame:
+    """Per gold table: repeated keys, keys that the fact uses but the table lacks, and fact rows left without one.
+
+    For the fact itself the keys are its ids, which must run from 1 without gaps. ``passed`` is true
+    when nothing was found. A publish that was cut off or ran twice shows up here.
+    """
+    fact, parts = star["events"], []
+    for name, keys, _ in DIMENSION_KEYS:
+        known = star[name].select(*keys).dropna().distinct()
+        missing = fact.select(*keys).dropna().groupBy(*keys).agg(F.count(F.lit(1)).alias("rows")).join(known, keys, "left_anti")
+        parts.append(missing.agg(F.count(F.lit(1)).alias("missing_keys"), F.coalesce(F.sum("rows"), F.lit(0)).alias("orphan_rows")).withColumn("table_name", F.lit(name)))
+    unmatched = parts[0]
+    for part in parts[1:]:
+        unmatched = unmatched.unionByName(part)
+    repeated = dq_dimension_cardinality(star).select(
+        F.col("dimension").alias("table_name"), (F.col("row_count") - F.col("distinct_keys")).alias("duplicate_keys")
+    )
+    ids = dq_fact_integrity(fact).select(
+        F.lit("events").alias("table_name"), F.col("duplicate_ids").alias("duplicate_keys"), F.col("missing_ids").alias("missing_keys"),
+        F.lit(0).cast("bigint").alias("orphan_rows"),
+    )
+    counts = ["duplicate_keys", "missing_keys", "orphan_rows"]
+    found = repeated.join(unmatched, "table_name").select("table_name", *counts).unionByName(ids)
+    return found.withColumn("passed", F.greatest(*counts) == 0)
+
+
 def dq_late_events(silver: DataFrame) -> DataFrame:
     """Per batch: rows older than the same user's latest event delivered in an earlier batch.
 

@@ -27,7 +27,7 @@ from eventmart.operators import (
 from eventmart.operators import clean as clean_rules
 from eventmart.operators.clean import clean
 from eventmart.plans import layers as layer_jobs
-from eventmart.plans import gates, storage
+from eventmart.plans import erasure, gates, storage
 from eventmart.sources import landing as bronze_layer
 from eventmart.sources.feed import bronze_from_feed, read_feed_files, read_feed_lines, read_table
 
@@ -488,3 +488,10 @@ def gated_batch_publish_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     files = read_feed_files(spark, tables_dir)
     short = quality.short_files(read_feed_lines(spark, tables_dir), files)
     return gates.publish_good_batches(spark, f"{run}/bronze", files, short, read_table(spark, tables_dir, "quality_limits"), run)
+
+
+def erase_inactive_users_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish all layers, then erase everybody who was last active before 15 March."""
+    run = storage.new_run_dir(spark, "erasure")
+    _published(spark, tables_dir, run)
+    return erasure.erase_inactive(spark, f"{run}/bronze", f"{run}/silver", f"{run}/gold", "2026-03-15")

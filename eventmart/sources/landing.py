@@ -71,14 +71,19 @@ def with_landing_audit(raw: DataFrame, landed_at: Column | None = None) -> DataF
 
 
 def land_zone(spark: SparkSession, landing_root: str, bronze_path: str, mode: str = "append") -> DataFrame:
-    """Land every batch folder under ``landing_root`` in one job.
+    """Land every batch folder under ``landing_root`` in one job; returns the landed rows per batch.
 
-    Returns the landed rows per batch as a lazy DataFrame over the same files; collecting it
-    reads the files again, so callers that do not need the report pay nothing for it.
+    The counts come from the write itself (one observed metric per batch folder, so the calendar
+    bounds them). The files are read once; finding the batches only lists them.
     """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).option("pathGlobFilter", "*.csv")
+    dates = [r[0] for r in files.load(landing_root).select(batch_date_of(F.col("path"))).distinct().collect()]
+    landed = Observation(f"landed_rows_{uuid.uuid4().hex}")
     bronze = with_landing_audit(csv_reader(spark).csv(landing_root))
-    write_bronze(bronze, bronze_path, mode)
-    return bronze.groupBy("ingestion_date").agg(F.count(F.lit(1)).alias("landed_rows"))
+    counts = [F.count_if(F.col("ingestion_date") == F.lit(d)).alias(str(d)) for d in dates]
+    write_bronze(bronze.observe(landed, F.count(F.lit(1)).alias("all"), *counts), bronze_path, mode, dates)
+    rows = [(d, int(landed.get.get(str(d), 0))) for d in dates]
+    return spark.createDataFrame(rows, "ingestion_date date, landed_rows bigint")
 
 
 def add_audit_columns(raw: DataFrame, ingestion_date, landed_at: Column | None = None) -> DataFrame:
