@@ -1,5 +1,8 @@
 """The corpus pipeline on small made-up documents."""
 
+import pytest
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 
 
@@ -17,3 +20,27 @@ def test_each_group_keeps_one_document_whatever_its_id(spark):
     rows = [*zip([None, None, 7, 7], texts), *zip([None, 3, 8, 7], texts)]
     kept = corpus_pipeline.keep_one_of_each_group(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
     assert sorted(map(tuple, kept.collect()), key=lambda r: texts.index(r[1])) == list(zip([None, 3, 7, 7], texts))
+
+
+@pytest.mark.parametrize("numbered", [True, False], ids=["number ids", "text ids"])
+def test_other_columns_pass_through_whatever_their_names(spark, odd_dir, numbered):
+    names = ["row_key", "line_row", "reject_chance", "text_key", "mix_target", "mix_row", "carried", "bucket", "Row Key.1"]
+    docs = spark.read.parquet(f"{odd_dir}/documents.parquet").limit(60)
+    docs = docs if numbered else docs.withColumn("doc_id", F.concat(F.lit("a"), "doc_id"))
+    docs = docs.select(*[F.concat_ws("-", F.lit(n), "doc_id").alias(n) for n in names], "*")
+    for _, stage in corpus_pipeline.STAGES[1:]:
+        out = stage(spark, docs, odd_dir)
+        assert out.columns == docs.columns
+        rows = out.collect()
+        assert rows and all(r[n] == f"{n}-{r['doc_id']}" for r in rows for n in names)
+
+
+def test_lines_with_any_one_changed_word_are_similar():
+    import numpy as np
+
+    from eventmart.llm import similar_lines
+
+    # A changed word flips two bits of the signatures, the top ones included.
+    low = np.array([0, 1 | 1 << 63, 1 << 63], np.uint64).view(np.int64)
+    rows = {"size": np.array([5, 5, 5]), "low": low, "high": np.zeros(3, np.int64)}
+    assert similar_lines._may_be_similar(rows, np.array([0, 0, 1]), np.array([1, 2, 2])).all()
