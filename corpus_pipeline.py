@@ -2,24 +2,48 @@
 
 ``run(spark, tables_dir)`` applies ``STAGES`` in order to the table of documents. Each stage is a
 function of (spark, docs, tables_dir); what it returns is written as Parquet in the session's
-shared folder and read again as the next stage's documents.
+shared folder and read again as the next stage's documents. Columns that the stages know
+nothing about are carried along unchanged, whatever their names.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventmart.llm import contamination, fingerprints, mixing, quality_model, similar_lines
 from eventmart.llm.staging import staged
 
+KNOWN = ["doc_id", "text", "lang", "source", "n_chars"]
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+
+def carrying_other_columns(stage: Stage) -> Stage:
+    """``stage`` with all columns but ``KNOWN`` packed into one, so that none can clash with a name it uses."""
+
+    @wraps(stage)
+    def run_stage(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+        known = [c for c in docs.columns if c in KNOWN]
+        others = [c for c in docs.columns if c not in KNOWN]
+        if not others:
+            return stage(spark, docs, tables_dir)
+        packed = docs.select(*known, F.struct(*[F.col(f"`{c}`") for c in others]).alias("carried"))
+        return stage(spark, packed, tables_dir).select(*[c if c in known else F.col("carried").getField(c).alias(c) for c in docs.columns])
+
+    return run_stage
+
 
+@carrying_other_columns
 def reject_bad_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the quality model finds neither junk nor abusive."""
     labels = spark.read.parquet(f"{tables_dir}/labels.parquet")
     return quality_model.score_quality(docs, labels).where("reject_chance <= 0.5").select(*docs.columns)
 
 
+@carrying_other_columns
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without lines that an earlier document has; ``n_chars`` follows the text."""
     cut = similar_lines.remove_repeated_lines(docs)
@@ -28,6 +52,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -
     return cut.select(*docs.columns)
 
 
+@carrying_other_columns
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each group of near-duplicates, the one with the smallest id.
 
@@ -40,6 +65,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str
     return keyed.join(kept, "row_key", "left_semi").dropDuplicates(["row_key"]).select(*docs.columns)
 
 
+@carrying_other_columns
 def drop_benchmark_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that hold no passage of the benchmark."""
     benchmark = spark.read.parquet(f"{tables_dir}/benchmark.parquet")
@@ -48,6 +74,7 @@ def drop_benchmark_documents(spark: SparkSession, docs: DataFrame, tables_dir: s
     return docs.join(bad, F.md5("text") == F.col("text_key"), "left_anti")
 
 
+@carrying_other_columns
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The training mix: documents as often as their source's target asks for."""
     mixed = mixing.mix_sources(docs, mixing.word_count("text"), cycle=[3, 1, 2], ratio=1.5, most=2.0)
