@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventmart.llm.components import connected_components
+from eventmart.operators.components import connected_components
 from eventmart.llm.staging import staged
 
 SEED = 42

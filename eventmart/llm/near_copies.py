@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
 
 from eventmart.llm.buckets import by_bucket, merged, tile_pairs
-from eventmart.llm.components import connected_components
+from eventmart.operators.components import connected_components
 from eventmart.llm.staging import staged
 from eventmart.llm.text_blocks import BASE, blocks, lowered, mixed, run_hashes, span_hashes, whole_runs, word_spans
 
