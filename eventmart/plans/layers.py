@@ -2,7 +2,9 @@
 the nightly refresh, the incremental users dimension and the stored report suite.
 
 Layer paths are arguments. Every write replaces either a whole table or exactly the named
-``ingestion_date`` partitions; re-running a job with the same inputs changes nothing.
+``ingestion_date`` partitions, so re-running a job with the same inputs changes nothing. The one
+exception is ``refresh_batch``, which appends to bronze: to repeat a batch, land it with
+``write_bronze(..., "replace")`` and run the later steps.
 """
 
 from __future__ import annotations
