@@ -77,7 +77,7 @@ def text_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Model and baseline scores of every document; a tenth, chosen by id, is held out of training."""
     docs = _table(spark, tables_dir, "documents")
     held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 10 == 0
-    scored = language_model.score_texts(docs, training=~held_out)
+    scored = language_model.score_texts(docs, training=~held_out, language=F.col("lang"))
     return scored.withColumn("held_out", ~F.col("trained")).drop("trained")
 
 
