@@ -206,25 +206,33 @@ def churn_model(fact: DataFrame, cutoff=dt.date(2026, 4, 24)) -> DataFrame:
     model = LogisticRegression(labelCol="churned", featuresCol="features", maxIter=100, regParam=0.01).fit(
         scaler.transform(train)
     )
-    scored = model.transform(scaler.transform(vec))
-    from pyspark.ml.functions import vector_to_array
-
-    return scored.select(
+    # The fitted model keeps its training data's session, which cannot be sent to tasks once it has
+    # observed a write. So its few weights are applied as plain column arithmetic.
+    weights = [(w / s if s else 0.0, m) for w, s, m in zip(model.coefficients.toArray(), scaler.std.toArray(), scaler.mean.toArray())]
+    margin = F.lit(float(model.intercept))
+    for name, (weight, mean) in zip(CHURN_FEATURES, weights):
+        margin += F.lit(float(weight)) * (F.col(name).cast("double") - F.lit(float(mean)))
+    return data.select(
         "user_id",
         "in_holdout",
         F.col("churned").cast("int").alias("churned"),
-        vector_to_array("probability")[1].alias("churn_probability"),
+        (1 / (1 + F.exp(-margin))).alias("churn_probability"),
     )
 
 
 def holdout_auc(scored: DataFrame) -> float:
-    """Area under the ROC curve of ``churn_probability`` against ``churned`` over holdout users."""
-    from pyspark.ml.evaluation import BinaryClassificationEvaluator
+    """Area under the ROC curve of ``churn_probability`` against ``churned`` over holdout users.
 
-    holdout = scored.where(F.col("in_holdout")).select(
-        F.col("churned").cast("double").alias("label"), F.col("churn_probability").alias("rawPrediction")
+    That is the share of pairs of a churned and a loyal user in which the churned one has the higher
+    probability, equal ones counting half. NaN if the holdout lacks either kind.
+    """
+    by_chance = scored.where(F.col("in_holdout")).groupBy("churn_probability").agg(
+        F.count_if(F.col("churned") == 1).alias("lost"), F.count_if(F.col("churned") == 0).alias("loyal")
     )
-    auc = BinaryClassificationEvaluator(metricName="areaUnderROC").evaluate(holdout)
+    ranked = running_total(number_rows(by_chance, [F.col("churn_probability").asc()], "_pos", keep_ranges=True), "loyal", "_upto")
+    right = F.sum(F.col("lost") * (F.col("_upto") - F.col("loyal") / 2))
+    right, lost, loyal = ranked.agg(right, F.sum("lost"), F.sum("loyal")).first()
+    auc = right / (lost * loyal) if lost and loyal else float("nan")
     log.info("churn model holdout AUC %.4f", auc)
     return auc
 

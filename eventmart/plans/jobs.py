@@ -7,6 +7,8 @@ collected. Reports that never look at ``event_id`` read the fact without numberi
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,12 +25,14 @@ from eventmart.operators import (
     reports,
     star,
     visits,
+    winback,
 )
 from eventmart.operators import clean as clean_rules
 from eventmart.operators.clean import clean
 from eventmart.plans import layers as layer_jobs
 from eventmart.plans import erasure, gates, storage
 from eventmart.sources import landing as bronze_layer
+from eventmart.sources.app_events import bronze_from_app_events
 from eventmart.sources.feed import bronze_from_feed, read_feed_files, read_feed_lines, read_table
 
 
@@ -229,6 +233,16 @@ def rfm_segments_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return customers.rfm_segments(user_purchases_job(spark, tables_dir))
 
 
+def segment_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every move of a buyer between segments, reviewed weekly."""
+    return winback.segment_history(fact_rows_of(spark, tables_dir))
+
+
+def unrecovered_purchases_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Failed purchases that the customer never completed, to win the order back."""
+    return winback.unrecovered_purchases(fact_rows_of(spark, tables_dir))
+
+
 def customer_value_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return customers.customer_value(rfm_segments_job(spark, tables_dir))
 
@@ -250,9 +264,10 @@ def customer_clusters_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def churn_model_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Churn probabilities for every population user; logs the model's holdout AUC."""
+    """Churn probabilities for every population user; the model's holdout AUC is stored in the run's folder ``churn-model``."""
     scored = customers.churn_model(fact_rows_of(spark, tables_dir))
-    customers.holdout_auc(scored)
+    quality_of_model = spark.createDataFrame([(customers.holdout_auc(scored),)], "holdout_auc double")
+    quality_of_model.write.json(f"{storage.new_run_dir(spark, 'churn-model')}/quality")
     return scored
 
 
@@ -449,6 +464,20 @@ def end_to_end_refresh_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return layer_jobs.refresh_batch(spark, batch, last, f"{run}/bronze", f"{run}/silver", f"{run}/gold")
 
 
+def new_source_onboarding_job(spark: SparkSession, tables_dir: str, batch_date: dt.date = dt.date(2026, 5, 31)) -> DataFrame:
+    """Load the shop feed, then take in the app events as one more batch; returns that batch's silver rows.
+
+    Only the new batch is cleaned. The gold tables are published over both sources.
+    """
+    run = storage.new_run_dir(spark, "new-source")
+    _land_log(spark, tables_dir, f"{run}/bronze")
+    layer_jobs.silver_rebuild(spark, f"{run}/bronze", f"{run}/silver")
+    batch = bronze_from_app_events(read_table(spark, tables_dir, "events"), batch_date)
+    layer_jobs.refresh_batch(spark, batch, batch_date, f"{run}/bronze", f"{run}/silver", f"{run}/gold")
+    silver = spark.read.parquet(f"{run}/silver").where(F.col("ingestion_date") == F.lit(batch_date))
+    return silver.drop("ingestion_timestamp", "source_file")
+
+
 def users_dim_upsert_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge the batches into the users table in ascending groups of a week, then replay one."""
     run = storage.new_run_dir(spark, "users-upsert")

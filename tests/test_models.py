@@ -93,3 +93,10 @@ def test_customer_clusters_converged(spark, small_dir):
     d2 = ((x[:, None, :] - centers[None, :, :]) ** 2).sum(axis=2)
     own = d2[np.arange(len(x)), data["cluster"].to_numpy()]
     assert np.all(own <= d2.min(axis=1) + 1e-6)
+
+
+def test_holdout_auc_counts_pairs_in_the_right_order(spark):
+    rows = [(0.9, 1, True), (0.4, 1, True), (0.4, 0, True), (0.1, 0, True), (0.5, 0, True), (0.0, 1, False)]
+    scored = spark.createDataFrame(rows, "churn_probability double, churned int, in_holdout boolean")
+    assert customers.holdout_auc(scored) == 4.5 / 6
+    assert math.isnan(customers.holdout_auc(scored.where("churned = 1")))

@@ -2,7 +2,7 @@
 
 import pytest
 
-from eventmart.operators import activity, baskets, customers, dashboards, feed_audit, journeys, quality, reports, star, visits
+from eventmart.operators import activity, baskets, customers, dashboards, feed_audit, journeys, quality, reports, star, visits, winback
 from eventmart.plans import jobs
 from tests.compare import assert_same_rows, duck
 
@@ -41,6 +41,8 @@ CASES = [
     ("top_revenue_products", jobs.top_revenue_products_job, activity.TOP_REVENUE_PRODUCTS_SQL),
     ("conversion_by_weekday", jobs.conversion_by_weekday_job, activity.CONVERSION_BY_WEEKDAY_SQL),
     ("rfm_segments", jobs.rfm_segments_job, customers.RFM_SEGMENTS_SQL),
+    ("segment_history", jobs.segment_history_job, winback.SEGMENT_HISTORY_SQL),
+    ("unrecovered_purchases", jobs.unrecovered_purchases_job, winback.UNRECOVERED_PURCHASES_SQL),
     ("customer_value", jobs.customer_value_job, customers.CUSTOMER_VALUE_SQL),
     ("customer_profile", jobs.customer_profile_job, customers.CUSTOMER_PROFILE_SQL),
     ("dq_record_counts", jobs.dq_record_counts_job, quality.DQ_RECORD_COUNTS_SQL),
