@@ -287,15 +287,16 @@ def top_revenue_products(fact: DataFrame, k: int = 10) -> DataFrame:
     per_user = buys.groupBy("product_id", "user_id").agg(
         F.sum("amount").cast(MONEY_SUM_TYPE).alias("revenue"), F.count(F.lit(1)).alias("purchase_count")
     )
-    per_product = per_user.groupBy("product_id").agg(
+    per_product = per_user.rollup("product_id").agg(
+        F.grouping("product_id").alias("_is_total"),
         F.sum("revenue").cast(MONEY_SUM_TYPE).alias("revenue"),
         F.sum("purchase_count").alias("purchase_count"),
         F.count(F.lit(1)).alias("buyers"),
     )
-    # One row per product, so the grand total is a window over a catalog-sized table.
-    with_total = per_product.withColumn("_total", F.sum(to_cents("revenue")).over(Window.partitionBy()))
-    top = with_total.orderBy(F.col("revenue").desc(), F.col("product_id").asc()).limit(k)
-    return top.select(
+    # The total of all products is sorted to the top, so the window covers k + 1 rows only.
+    first = per_product.orderBy(F.col("_is_total").desc(), F.col("revenue").desc(), F.col("product_id").asc()).limit(k + 1)
+    with_total = first.withColumn("_total", F.max(to_cents("revenue")).over(Window.partitionBy()))
+    return with_total.where("_is_total = 0").select(
         "product_id",
         "revenue",
         "purchase_count",

@@ -31,23 +31,24 @@ def _money_sum(c):
 def top_products(fact: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` most-viewed products, their share of all views, and their cart and purchase rows.
 
-    Counts are taken over all event types in one grouped pass; the share's denominator is
-    every product view (a scalar subquery), taken before the limit.
+    Counts are taken over all event types in one pass, which also gives the total of all
+    products; the total is sorted to the top and so joins the ``k`` products without another pass.
     """
+    is_total = F.grouping("product_id").alias("_is_total")
     per_product = (
-        fact.groupBy("product_id")
+        fact.rollup("product_id")
         .agg(
+            is_total,
             _count_if(_is(PRODUCT_VIEW)).alias("view_count"),
             _count_if(_is(ADD_TO_CART)).alias("add_to_cart_count"),
             _count_if(_is(PURCHASE)).alias("purchase_count"),
         )
         .where(F.col("view_count") > 0)
     )
-    # One row per product: the total over that table is bounded by the catalog, and it
-    # avoids a second pass over the events.
-    with_total = per_product.withColumn("_all_views", F.sum("view_count").over(Window.partitionBy()))
-    top = with_total.orderBy(F.col("view_count").desc(), F.col("product_id").asc()).limit(k)
-    return top.select(
+    first = per_product.orderBy(F.col("_is_total").desc(), F.col("view_count").desc(), F.col("product_id").asc()).limit(k + 1)
+    # A window over these k + 1 rows only.
+    with_total = first.withColumn("_all_views", F.max("view_count").over(Window.partitionBy()))
+    return with_total.where("_is_total = 0").select(
         "product_id",
         "view_count",
         half_up_pct(F.col("view_count"), F.col("_all_views")).alias("pct_of_all_views"),

@@ -22,6 +22,7 @@ from eventmart.operators import (
     identity,
     journeys,
     quality,
+    recommendations,
     reports,
     star,
     visits,
@@ -30,7 +31,7 @@ from eventmart.operators import (
 from eventmart.operators import clean as clean_rules
 from eventmart.operators.clean import clean
 from eventmart.plans import layers as layer_jobs
-from eventmart.plans import erasure, gates, storage
+from eventmart.plans import erasure, gates, gold_batches, storage
 from eventmart.sources import landing as bronze_layer
 from eventmart.sources.app_events import bronze_from_app_events
 from eventmart.sources.feed import bronze_from_feed, read_feed_files, read_feed_lines, read_table
@@ -271,6 +272,18 @@ def churn_model_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scored
 
 
+def product_recommendations_job(spark: SparkSession, tables_dir: str, cutoff: dt.date = dt.date(2026, 4, 24)) -> DataFrame:
+    """Ten new products for each customer; the lists' share of hits, and that of plain bestseller lists, is stored in the run's folder."""
+    run = storage.new_run_dir(spark, "product-recommendations")
+    fact_rows_of(spark, tables_dir).write.parquet(f"{run}/fact")
+    fact = spark.read.parquet(f"{run}/fact")
+    recommendations.recommend_products(fact, cutoff).write.parquet(f"{run}/lists")
+    lists = spark.read.parquet(f"{run}/lists")
+    shares = [recommendations.hit_share(x, fact, cutoff) for x in (lists, recommendations.bestseller_lists(fact, cutoff))]
+    spark.createDataFrame([tuple(shares)], "hit_share double, bestseller_hit_share double").write.json(f"{run}/quality")
+    return lists
+
+
 # Approximate reports ----------------------------------------------------------------------
 
 
@@ -489,6 +502,16 @@ def users_dim_upsert_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return layer_jobs.users_dim_upsert(spark, f"{run}/silver", f"{run}/users", ["2026-04-01"])
 
 
+def gold_incremental_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge every batch into the gold tables in turn, then repeat one; returns the events table."""
+    run = storage.new_run_dir(spark, "gold-incremental")
+    _land_log(spark, tables_dir, f"{run}/bronze")
+    layer_jobs.silver_rebuild(spark, f"{run}/bronze", f"{run}/silver")
+    for date in [*_batch_dates(spark, tables_dir), dt.date(2026, 4, 1)]:
+        gold_batches.merge_batch(spark, f"{run}/silver", f"{run}/gold", date)
+    return gold_batches.read_merged_gold(spark, f"{run}/gold")["events"]
+
+
 def report_suite_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish gold, then store the seven reports as tables; returns rows per report."""
     run = storage.new_run_dir(spark, "report-suite")

@@ -28,7 +28,7 @@ def _as_date(d):
     return dt.date.fromisoformat(d) if isinstance(d, str) else d
 
 
-def _write_all(tables: dict[str, DataFrame], root: str, tag: str) -> dict[str, int]:
+def write_tables(tables: dict[str, DataFrame], root: str, tag: str) -> dict[str, int]:
     """Replace ``{root}/{name}`` for every table, as concurrent Spark jobs; rows written per table.
 
     The tables are independent, so their jobs share the cluster instead of queueing one
@@ -75,7 +75,7 @@ def gold_publish(spark: SparkSession, silver_path: str, gold_path: str, num_part
     write, so nothing is recounted). Publishing is table by table, not atomic across tables.
     """
     built = star.build_star(spark.read.parquet(silver_path), num_partitions)
-    counts = _write_all(built, gold_path, "gold")
+    counts = write_tables(built, gold_path, "gold")
     return _counts_table(spark, "table_name", [(name, counts[name]) for name in GOLD_TABLES])
 
 
@@ -116,9 +116,10 @@ def refresh_batch(
     return gold_publish(spark, silver_path, gold_path)
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+def read_or_none(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
+    """The table at ``path``, or None if there is none yet; a given ``schema`` saves reading it from the files."""
     try:
-        return spark.read.parquet(path)
+        return (spark.read.schema(schema) if schema else spark.read).parquet(path)
     except AnalysisException as err:
         if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
             return None
@@ -136,7 +137,7 @@ def users_dim_upsert(spark: SparkSession, silver_path: str, users_path: str, dat
     overwritten or deleted.
     """
     log_path = f"{users_path}_merged_batches"
-    log = _read_or_none(spark, log_path)
+    log = read_or_none(spark, log_path)
     # The log has one row per merged batch date: small and bounded by the calendar.
     entries = [] if log is None else log.select("version", "folder", "ingestion_date").collect()
     done = {r["ingestion_date"] for r in entries}
@@ -191,7 +192,7 @@ def report_suite(spark: SparkSession, gold_path: str, reports_path: str) -> Data
 
     Any failing report raises; the returned ``(report_name, row_count)`` lists all seven.
     """
-    counts = _write_all(build_reports(read_gold(spark, gold_path)), reports_path, "report")
+    counts = write_tables(build_reports(read_gold(spark, gold_path)), reports_path, "report")
     return _counts_table(spark, "report_name", [(name, counts[name]) for name in REPORT_NAMES])
 
 

@@ -357,4 +357,4 @@ def test_report_suite_fails_when_a_report_fails(spark, scratch):
         "broken": spark.range(3).select(F.raise_error(F.lit("report failed")).cast("long").alias("n")),
     }
     with pytest.raises(Exception, match="report failed"):
-        layers._write_all(tables, f"{scratch}/reports", "report")
+        layers.write_tables(tables, f"{scratch}/reports", "report")
