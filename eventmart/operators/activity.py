@@ -214,7 +214,8 @@ def session_metrics_daily(sessions: DataFrame, fact: DataFrame) -> DataFrame:
     per_day = joined.groupBy(event_date("session_start_time").alias("date")).agg(
         F.count(F.lit(1)).alias("sessions"),
         F.sum("session_event_count").alias("_events"),
-        F.sum(F.timestamp_diff("MICROSECOND", "session_start_time", "session_end_time")).alias("_micros"),
+        # Decimal, as broken clocks give sessions of decades, whose sum no 64-bit number holds.
+        F.sum(F.timestamp_diff("MICROSECOND", "session_start_time", "session_end_time").cast("decimal(20, 0)")).alias("_micros"),
         F.count("_bought").alias("converting_sessions"),
     )
     return per_day.select(

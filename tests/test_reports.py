@@ -1,5 +1,7 @@
 """Every report with reference SQL, against DuckDB over the same sf0.01 delivery log."""
 
+import datetime as dt
+
 import pytest
 
 from eventmart.operators import activity, baskets, customers, dashboards, feed_audit, journeys, quality, reports, star, visits, winback
@@ -74,3 +76,12 @@ def test_report_matches_reference(spark, small_dir, name, job, sql):
 def test_report_matches_reference_on_odd_rows(spark, odd_dir, name, job, sql):
     """The same over a copy of the log with NULLs, repeated rows and repeated keys."""
     assert_same_rows(job(spark, odd_dir), duck(odd_dir), sql)
+
+
+def test_session_durations_may_add_up_to_more_than_a_long(spark):
+    start, end = dt.datetime(1, 1, 1), dt.datetime(9999, 1, 1)
+    times = "session_start_time timestamp_ntz, session_end_time timestamp_ntz"
+    sessions = spark.createDataFrame([(f"s{i}", "u", start, end, 2) for i in range(40)], f"session_id string, user_id string, {times}, session_event_count long")
+    fact = spark.createDataFrame([("s0", "u", "purchase")], "session_id string, user_id string, event_type string")
+    (row,) = activity.session_metrics_daily(sessions, fact).collect()
+    assert tuple(row) == (start.date(), 40, 2.0, (end - start).total_seconds(), 1, 2.5)
