@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventmart.llm.staging import staged
-from eventmart.llm.text_blocks import Tally, blocks, lowered, span_hashes, word_spans
+from eventmart.llm.text_blocks import PIECE, Tally, blocks, lowered, span_hashes, word_spans
 
 #: A run of the characters of keys; an equals sign only ends it, so a name before one is not part of it.
 CANDIDATE = r"[A-Za-z0-9+/_\-]{16,}={0,2}"
@@ -64,12 +64,13 @@ def _share_in_words(found: str, dictionary: np.ndarray) -> float:
     """Part of ``found`` that lies in common words of three to twelve characters."""
     data = np.frombuffer(found.lower().encode(), np.uint8)
     covered = np.zeros(len(data), bool)
-    for size in range(3, min(12, len(data)) + 1):
-        at = np.arange(len(data) - size + 1)
-        words = span_hashes(data, at, at + size).view(np.int64)
-        place = np.minimum(np.searchsorted(dictionary, words), max(len(dictionary) - 1, 0))
-        for i in at[dictionary[place] == words] if len(dictionary) else ():
-            covered[i : i + size] = True
+    for size in range(3, min(12, len(data)) + 1) if len(dictionary) else ():
+        for first in range(0, len(data) - size + 1, PIECE):
+            at = np.arange(first, min(first + PIECE, len(data) - size + 1))
+            words = span_hashes(data, at, at + size).view(np.int64)
+            known = at[dictionary[np.minimum(np.searchsorted(dictionary, words), len(dictionary) - 1)] == words]
+            for i in range(size):
+                covered[known + i] = True
     return float(covered.mean())
 
 
@@ -106,7 +107,7 @@ def scan(docs: DataFrame) -> DataFrame:
             for doc, text in zip(batch["doc_id"], batch["text"]):
                 for start, end, named in findings(text or ""):
                     found, before, after = text[start:end], text[max(0, start - 40) : start], text[end : end + 40]
-                    kinds = ["0" if c.isdigit() else "A" if c.isupper() else "a" if c.islower() else "/" for c in found[:4096]]
+                    kinds = ["0" if c.isdigit() else "A" if c.isupper() else "a" if c.islower() else "/" for c in found]
                     near = np.zeros(NEIGHBOURS)
                     for word in [*before.lower().split()[-3:], *after.lower().split()[:1]]:
                         near[xxhash.xxh64_intdigest(word.strip("\"'").encode()) % NEIGHBOURS] = 1
@@ -115,7 +116,7 @@ def scan(docs: DataFrame) -> DataFrame:
                         sum(a != b for a, b in zip(kinds, kinds[1:])) / len(kinds),
                         kinds.count("0") / len(kinds),
                         kinds.count("A") / len(kinds),
-                        _share_in_words(found[:4096], dictionary.value),
+                        _share_in_words(found, dictionary.value),
                         (found + before[-8:] + after[:8]).count("/"),
                         before[-1:] in tuple("\"'"),
                     ]
