@@ -1,9 +1,13 @@
 """The corpus pipeline on small made-up documents."""
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from eventmart.llm import similar_lines
+from eventmart.llm.buckets import merged
 
 
 def test_every_stage_keeps_the_columns(spark, odd_dir):
@@ -36,11 +40,27 @@ def test_other_columns_pass_through_whatever_their_names(spark, odd_dir, numbere
 
 
 def test_lines_with_any_one_changed_word_are_similar():
-    import numpy as np
-
-    from eventmart.llm import similar_lines
-
     # A changed word flips two bits of the signatures, the top ones included.
     low = np.array([0, 1 | 1 << 63, 1 << 63], np.uint64).view(np.int64)
     rows = {"size": np.array([5, 5, 5]), "low": low, "high": np.zeros(3, np.int64)}
     assert similar_lines._may_be_similar(rows, np.array([0, 0, 1]), np.array([1, 2, 2])).all()
+
+
+def test_links_are_those_of_all_pairs_however_few_pairs_are_looked_at_once(monkeypatch):
+    # Made-up lines of repeated words, so that equal words must be counted and not only met.
+    random = np.random.default_rng(3)
+    lines = [" ".join(random.choice(["a", "b"], size)) for size in random.integers(5, 12, 80)]
+    words = [x.split(" ") for x in lines]
+    bucket = np.arange(80) // 20
+    none = np.zeros(80, np.int64)
+    rows = pd.DataFrame({"bucket": bucket, "key": np.arange(80), "low": none, "high": none, "size": [len(x) for x in words], "line": lines})
+
+    def groups(links):
+        return merged(np.arange(80), *np.array(links, int).reshape(-1, 2).T).tolist()
+
+    close = lambda i, j: similar_lines.edit_distance(words[i], words[j]) <= max(len(words[i]), len(words[j])) // 5
+    want = groups([(i, j) for i in range(80) for j in range(i) if bucket[i] == bucket[j] and close(i, j)])
+    for at_once in (1, 50, 1 << 20):
+        monkeypatch.setattr(similar_lines, "PAIRS_AT_ONCE", at_once)
+        assert groups(similar_lines._links(rows).to_numpy()) == want
+    assert len(set(want)) < 80
