@@ -10,14 +10,14 @@ from pyspark.sql import functions as F
 
 from eventmart.operators import batch_gate, events_once
 from eventmart.operators.clean import clean
-from eventmart.sources.landing import read_bronze, spread_by_date
+from eventmart.sources.landing import read_bronze
 
 
 def store_events_once(spark: SparkSession, bronze_path: str, events_path: str, quarantine_path: str) -> DataFrame:
     """Write one row per real event, and the rejected bronze rows as landed with the rule they fail."""
     unified = events_once.unify(read_bronze(spark, bronze_path))
-    events_once.rejected_as_landed(unified).write.mode("overwrite").parquet(quarantine_path)
-    events_once.merge_copies(unified).write.mode("overwrite").parquet(events_path)
+    events_once.rejected_as_landed(unified).write.mode("overwrite").option("compression", "zstd").parquet(quarantine_path)
+    events_once.merge_copies(unified).write.mode("overwrite").option("compression", "zstd").parquet(events_path)
     return spark.read.parquet(events_path)
 
 
@@ -40,7 +40,7 @@ def publish_good_batches(
     held = [r["batch_date"] for r in judged.where("status = 'held'").select("batch_date").collect()]
     good, bad = bronze.where(~F.col("ingestion_date").isin(held)), bronze.where(F.col("ingestion_date").isin(held))
     for name, rows in (("silver", clean(good)), ("quarantine", bad)):
-        spread_by_date(rows).write.mode("overwrite").partitionBy("ingestion_date").parquet(f"{root}/{name}")
+        rows.write.mode("overwrite").option("compression", "zstd").partitionBy("ingestion_date").parquet(f"{root}/{name}")
     silver = spark.read.schema(clean(good).schema).parquet(f"{root}/silver")
     published = silver.groupBy(F.col("ingestion_date").alias("batch_date")).agg(F.count(F.lit(1)).alias("published_rows"))
     return judged.join(published, "batch_date", "left").select(
