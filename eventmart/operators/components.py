@@ -17,7 +17,7 @@ from eventmart.plans.storage import new_run_dir
 def staged(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once below the shared folder and read it back, so that lost executors cost no recomputation."""
     path = new_run_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -25,7 +25,7 @@ def _materialize(df: DataFrame) -> DataFrame:
     from eventmart.plans.storage import new_run_dir
 
     path = new_run_dir(df.sparkSession, "numbering")
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 

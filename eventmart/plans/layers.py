@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from eventmart.operators import reports, star
 from eventmart.operators.clean import clean
 from eventmart.schema import GOLD_TABLES
-from eventmart.sources.landing import read_bronze, spread_by_date, write_bronze
+from eventmart.sources.landing import read_bronze, write_bronze
 from eventmart.sources.layers import replace_partitions
 
 
@@ -38,7 +38,7 @@ def write_tables(tables: dict[str, DataFrame], root: str, tag: str) -> dict[str,
     def write(item):
         name, df = item
         seen = Observation(f"{tag}_{name}_{uuid.uuid4().hex}")
-        df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(f"{root}/{name}")
+        df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").option("compression", "zstd").parquet(f"{root}/{name}")
         return name, int(seen.get.get("rows", 0))
 
     with ThreadPoolExecutor(max_workers=len(tables)) as pool:
@@ -50,9 +50,12 @@ def _counts_table(spark: SparkSession, name_col: str, counts: list[tuple[str, in
 
 
 def silver_rebuild(spark: SparkSession, bronze_path: str, silver_path: str) -> DataFrame:
-    """Clean all bronze history and replace the silver table, partitioned by ingestion_date."""
-    silver = spread_by_date(clean(read_bronze(spark, bronze_path)))
-    silver.write.mode("overwrite").partitionBy("ingestion_date").parquet(silver_path)
+    """Clean all bronze history and replace the silver table, partitioned by ingestion_date.
+
+    Each bronze file holds one date, so the rows are written as they are read, without a shuffle.
+    """
+    silver = clean(read_bronze(spark, bronze_path))
+    silver.write.mode("overwrite").option("compression", "zstd").partitionBy("ingestion_date").parquet(silver_path)
     return spark.read.parquet(silver_path)
 
 
@@ -63,7 +66,7 @@ def silver_incremental(spark: SparkSession, bronze_path: str, silver_path: str,
     as an empty partition. The result equals a full rebuild over the same bronze rows.
     """
     dates = [_as_date(d) for d in dates]
-    silver = spread_by_date(clean(read_bronze(spark, bronze_path, dates)))
+    silver = clean(read_bronze(spark, bronze_path, dates))
     replace_partitions(silver, silver_path, "ingestion_date", dates)
     return spark.read.parquet(silver_path)
 

@@ -106,7 +106,7 @@ def write_bronze(bronze: DataFrame, bronze_path: str, mode: str = "append", date
     """
     bronze = spread_by_date(bronze)
     if mode == "append":
-        bronze.write.mode("append").partitionBy("ingestion_date").parquet(bronze_path)
+        bronze.write.mode("append").option("compression", "zstd").partitionBy("ingestion_date").parquet(bronze_path)
     elif mode == "replace":
         replace_partitions(bronze, bronze_path, "ingestion_date", dates)
     else:

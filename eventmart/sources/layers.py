@@ -24,6 +24,7 @@ def replace_partitions(df: DataFrame, path: str, column: str, values: list | Non
     observed = df.observe(seen, F.collect_set(F.col(column)).alias("values"))
     (
         observed.write.mode("overwrite")
+        .option("compression", "zstd")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(column)
         .parquet(path)

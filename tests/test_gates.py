@@ -108,3 +108,8 @@ def test_rows_beyond_the_allowed_lateness_raise(spark, scratch):
                 aggregates.finish(query)
         else:
             aggregates.finish(query)
+
+
+def test_layers_are_stored_with_strong_compression(spark, tiny_dir):
+    files = jobs.silver_rebuild_job(spark, tiny_dir).inputFiles()
+    assert files and all(f.endswith(".zstd.parquet") for f in files)
