@@ -1,13 +1,13 @@
 """Gold tables that grow batch by batch instead of being rebuilt from all history.
 
-Each merge writes one new folder below the gold path and then records it in ``merges``; only
+Each merge writes one new folder below the gold path and then records it in ``merged_batches``; only
 recorded folders are read. A merge that dies half-way therefore changes nothing, a repeated one
 is ignored, and readers never see a half-updated star.
 
-* ``events``, ``products``, ``event_types`` and ``time`` only ever gain rows: a folder holds
-  what its batch added, and the table is all folders together.
-* ``users`` and ``sessions`` change as customers return: a folder holds the whole merged table,
-  and the newest one counts.
+* ``events`` only ever gains rows: a folder holds those of its batch, and the table is all folders together.
+* The dimensions are merged in steps. Every second merge takes in the folder before its own, every
+  fourth the last four batches, every eighth the last eight, and so on. A table is then made of a
+  few folders (seven at most for 127 batches), and a row is rewritten as few times, not with every batch.
 
 The merged batch is the only part of silver that is read. Batches merged in ascending order get
 event ids in that order, and an id never changes once given.
@@ -26,7 +26,6 @@ from eventmart.operators.numbering import number_rows
 from eventmart.plans.layers import read_or_none, write_tables
 from eventmart.schema import FACT_COLUMNS, FACT_ORDER, GOLD_TABLES, SILVER_SCHEMA
 
-ADDED_ONLY = ["products", "event_types", "time", "events"]
 MERGES = "version int, folder string, ingestion_date date, events long"
 #: Events that one task sorts and numbers.
 EVENTS_PER_TASK = 1_000_000
@@ -34,16 +33,27 @@ EVENTS_PER_TASK = 1_000_000
 
 def _merges(spark: SparkSession, gold_path: str) -> list:
     """The recorded merges, oldest first: one small row per batch."""
-    log = read_or_none(spark, f"{gold_path}/merges", MERGES)
+    log = read_or_none(spark, f"{gold_path}/merged_batches", MERGES)
     return [] if log is None else sorted(log.collect(), key=lambda m: m["version"])
 
 
-def _current(spark: SparkSession, merges: list, name: str) -> DataFrame:
-    """One gold table as of the last merge. All folders of a table have the same columns, so one is asked for them."""
-    newest = spark.read.parquet(f"{merges[-1]['folder']}/{name}")
-    if name not in ADDED_ONLY:
-        return newest
-    return spark.read.schema(newest.schema).parquet(*[f"{m['folder']}/{name}" for m in merges])
+def _newest_first(version: int, after: int = 0) -> list[int]:
+    """The merges whose dimension folders together cover all batches from ``after + 1`` to ``version``."""
+    found = []
+    while version > after:
+        found.append(version)
+        version -= _batches_in(version)
+    return found
+
+
+def _batches_in(version: int) -> int:
+    """How many batches the dimension folders of a merge cover: the largest power of two that divides its number."""
+    return version & -version
+
+
+def _read(spark: SparkSession, folders: list[str], name: str) -> DataFrame:
+    """One table of several folders. All have the same columns, so one is asked for them."""
+    return spark.read.schema(spark.read.parquet(f"{folders[0]}/{name}").schema).parquet(*[f"{f}/{name}" for f in folders])
 
 
 def read_merged_gold(spark: SparkSession, gold_path: str) -> dict[str, DataFrame]:
@@ -51,7 +61,10 @@ def read_merged_gold(spark: SparkSession, gold_path: str) -> dict[str, DataFrame
     merges = _merges(spark, gold_path)
     if not merges:
         raise ValueError(f"no batch has been merged into {gold_path}")
-    return {name: _current(spark, merges, name) for name in GOLD_TABLES}
+    parts = [merges[v - 1]["folder"] for v in _newest_first(len(merges))]
+    dimensions = {name: merge(_read(spark, parts, name)) for name, merge in MERGED_BY.items()}
+    tables = dimensions | {"events": _read(spark, [m["folder"] for m in merges], "events")}
+    return {name: tables[name] for name in GOLD_TABLES}
 
 
 def _widened(users: DataFrame) -> DataFrame:
@@ -70,10 +83,14 @@ def _extended(sessions: DataFrame) -> DataFrame:
     )
 
 
-def _not_in(new: DataFrame, known: DataFrame, key: str) -> DataFrame:
-    """Rows of ``new`` whose ``key`` is not in ``known``; NULL is a key like any other."""
-    old = known.select(F.col(key).alias("known_key"))
-    return new.join(old, F.col(key).eqNullSafe(F.col("known_key")), "left_anti")
+#: How rows of several batches become one table, by dimension.
+MERGED_BY = {
+    "users": _widened,
+    "sessions": _extended,
+    "products": DataFrame.distinct,
+    "event_types": DataFrame.distinct,
+    "time": DataFrame.distinct,
+}
 
 
 def merge_batch(spark: SparkSession, silver_path: str, gold_path: str, ingestion_date: dt.date) -> bool:
@@ -95,18 +112,15 @@ def merge_batch(spark: SparkSession, silver_path: str, gold_path: str, ingestion
     tasks = -(-batch.count() // EVENTS_PER_TASK) or 1
     events = number_rows(star.fact_rows(batch), FACT_ORDER, "event_id", numbered + 1, tasks)
     tables = star.dimensions(batch) | {"events": events.select(*FACT_COLUMNS, F.lit(ingestion_date).alias("ingestion_date"))}
-    if merges:
-        now = {name: _current(spark, merges, name) for name in GOLD_TABLES if name != "events"}
-        tables["users"] = _widened(now["users"].unionByName(tables["users"]))
-        tables["sessions"] = _extended(now["sessions"].unionByName(tables["sessions"]))
-        for name, key in (("products", "product_id"), ("event_types", "event_type"), ("time", "timestamp")):
-            tables[name] = _not_in(tables[name], now[name], key)
-
     version = len(merges) + 1
+    recent = [merges[v - 1]["folder"] for v in _newest_first(version - 1, after=version - _batches_in(version))]
+    if recent:
+        tables |= {name: merge(_read(spark, recent, name).unionByName(tables[name])) for name, merge in MERGED_BY.items()}
+
     folder = f"{gold_path}/v{version:06d}-{uuid.uuid4().hex}"
     rows = write_tables(tables, folder, "merge")
     merge = (version, folder, ingestion_date, rows["events"])
-    spark.createDataFrame([merge], MERGES).coalesce(1).write.mode("append").parquet(f"{gold_path}/merges")
+    spark.createDataFrame([merge], MERGES).coalesce(1).write.mode("append").parquet(f"{gold_path}/merged_batches")
     return True
 
 

@@ -53,6 +53,18 @@ def test_merged_tables_equal_a_full_build(spark, silver, scratch):
     assert ids == [(1, 1, "2"), (2, 1, "1"), (3, 2, "3"), (4, 2, "1"), (5, 2, "1"), (6, 3, "2")]
 
 
+def test_known_customers_are_not_rewritten_with_every_batch(spark, scratch):
+    days = [dt.date(2026, 4, day) for day in range(1, 6)]
+    path, gold_path = f"{scratch}/silver", f"{scratch}/gold"
+    rows = [_event(day, str(day.day), "a", day.day, "login") for day in days]  # made up: one new customer a day
+    spark.createDataFrame(rows, SILVER_SCHEMA).write.partitionBy("ingestion_date").parquet(path)
+    gold = _merged(spark, path, gold_path, *days)
+    for name, want in star.dimensions(spark.read.parquet(path)).items():
+        assert _sorted(gold[name]) == _sorted(want), name
+    for name in ("users", "sessions", "time"):
+        assert spark.read.parquet(f"{gold_path}/v*/{name}").count() == 1 + 2 + 1 + 4 + 1
+
+
 def test_repeated_and_unrecorded_merges_change_nothing(spark, silver, scratch):
     path = f"{scratch}/gold"
     before = _sorted(_merged(spark, silver, path, FIRST, SECOND)["events"])
