@@ -12,16 +12,25 @@ from eventmart.schema import PRODUCT_VIEW
 TILE = 512
 
 
+def session_products(fact: DataFrame) -> DataFrame:
+    """(session_id, user_id, product_id): each product that a session viewed, once, stored for several readers."""
+    views = fact.where((F.col("event_type") == PRODUCT_VIEW) & F.col("session_id").isNotNull() & F.col("product_id").isNotNull())
+    return staged(views.select("session_id", "user_id", "product_id").distinct(), "session-products")
+
+
 def product_pairs(fact: DataFrame, tile: int = TILE) -> DataFrame:
-    """(product_a, product_b, sessions): every two products that some session viewed, with the number of such sessions.
+    """(product_a, product_b, sessions): every two products that some session viewed, with the number of such sessions."""
+    return pairs_in_sessions(session_products(fact), tile)
+
+
+def pairs_in_sessions(seen: DataFrame, tile: int = TILE) -> DataFrame:
+    """The same for the rows of ``session_products``.
 
     A session's products are cut into tiles of about ``tile``; every two tiles meet under a join key
     of their own, so a task pairs a bounded number of products however many one session has seen.
     Pairs are counted within each task before they are shuffled. No pair is left out.
     """
-    views = fact.where((F.col("event_type") == PRODUCT_VIEW) & F.col("session_id").isNotNull() & F.col("product_id").isNotNull())
     session = ["session_id", "user_id"]
-    seen = staged(views.select(*session, "product_id").distinct(), "session-products")
     sizes = seen.groupBy(*session).agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     tiles = F.ceil(F.col("n") / tile).cast("int")
     dealt = seen.join(sizes, session).select(

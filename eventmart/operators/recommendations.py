@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventmart.operators.baskets import product_pairs
+from eventmart.operators.baskets import pairs_in_sessions, session_products
 from eventmart.operators.components import staged
 from eventmart.operators.identity import PLACEHOLDERS
 from eventmart.operators.numbering import number_rows
@@ -66,10 +66,10 @@ def _partners(views: DataFrame) -> DataFrame:
 
     ``lift`` is the logarithm of observed over expected joint sessions.
     """
-    in_session = views.where("session_id IS NOT NULL").select("session_id", "user_id", "product_id").distinct()
+    in_session = session_products(views)
     per_product = staged(in_session.groupBy("product_id").agg(F.count(F.lit(1)).alias("n")), "product-sessions")
     sessions = in_session.select("session_id", "user_id").distinct().count()
-    pairs = staged(product_pairs(views), "product-pairs")
+    pairs = staged(pairs_in_sessions(in_session), "product-pairs")
     both = pairs.select(F.col("product_a").alias("product_id"), F.col("product_b").alias("partner"), "sessions").union(
         pairs.select("product_b", "product_a", "sessions")
     )
@@ -79,6 +79,28 @@ def _partners(views: DataFrame) -> DataFrame:
     return _first(lifted, "product_id", [F.col("lift").desc(), F.col("partner")], PARTNERS).drop("rank")
 
 
+def _best(scored: DataFrame, k: int) -> DataFrame:
+    """Each customer's ``k`` products of highest ``score``, ties by product."""
+    return _first(scored, "user_id", [F.round("score", 9).desc(), F.col("product_id")], k)
+
+
+def _joint_candidates(seen: DataFrame, partners: DataFrame, popular: DataFrame, k: int) -> DataFrame:
+    """(user_id, product_id, score): each customer's ``k`` best unseen partners of the products they have seen.
+
+    Each product also leads to itself, which marks it as seen. So the many candidates of a
+    customer are added up, filtered and ranked where the customer's views are, without another shuffle.
+    """
+    itself = popular.select("product_id", F.col("product_id").alias("partner"), F.lit(None).cast("double").alias("lift"))
+    viewers = popular.select(F.col("product_id").alias("partner"), "viewers")
+    leads = staged(partners.select("product_id", "partner", "lift").unionByName(itself).join(viewers, "partner"), "product-leads")
+    sized = seen.withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("user_id")))
+    found = sized.join(leads, "product_id").groupBy("user_id", "partner").agg(
+        F.sum("lift").alias("lift"), F.max("n").alias("n"), F.max("viewers").alias("viewers"), F.bool_or(F.col("lift").isNull()).alias("known")
+    )
+    scored = found.where("NOT known").select("user_id", F.col("partner").alias("product_id"), (F.log("viewers") + F.col("lift") / F.col("n")).alias("score"))
+    return _best(scored, k).drop("rank")
+
+
 def recommend_products(fact: DataFrame, cutoff: dt.date, k: int = 10) -> DataFrame:
     """(user_id, rank, product_id): ``k`` products for each customer that they had not viewed before ``cutoff``.
 
@@ -91,14 +113,11 @@ def recommend_products(fact: DataFrame, cutoff: dt.date, k: int = 10) -> DataFra
     views = known_views(fact).where(F.col("timestamp") < F.lit(cutoff))
     seen = staged(_seen(views, cutoff), "seen-products")
     popular = staged(_popular(seen), "popular-products").select("product_id", "viewers", "place")
-
-    joint = seen.join(_partners(views), "product_id").groupBy("user_id", "partner").agg(F.sum("lift").alias("lift"))
-    joint = joint.withColumnRenamed("partner", "product_id").join(seen, ["user_id", "product_id"], "left_anti")
-    best = _unseen_bestsellers(seen, popular, k).select("user_id", "product_id", F.lit(0.0).alias("lift"))
-    sizes = seen.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"))
-    found = joint.unionByName(best).groupBy("user_id", "product_id").agg(F.sum("lift").alias("lift"))
-    scored = found.join(popular, "product_id").join(sizes, "user_id").withColumn("score", F.log("viewers") + F.col("lift") / F.col("n"))
-    return _first(scored, "user_id", [F.round("score", 9).desc(), F.col("product_id")], k).select("user_id", "rank", "product_id")
+    joint = _joint_candidates(seen, staged(_partners(views), "product-partners"), popular, k)
+    best = _unseen_bestsellers(seen, popular, k).select("user_id", "product_id", F.log("viewers").alias("score"))
+    # A bestseller that is also a partner counts with its higher score, the partner's.
+    found = joint.unionByName(best).groupBy("user_id", "product_id").agg(F.max("score").alias("score"))
+    return _best(found, k).select("user_id", "rank", "product_id")
 
 
 def hit_share(lists: DataFrame, fact: DataFrame, cutoff: dt.date) -> float:

@@ -275,7 +275,7 @@ def churn_model_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def product_recommendations_job(spark: SparkSession, tables_dir: str, cutoff: dt.date = dt.date(2026, 4, 24)) -> DataFrame:
     """Ten new products for each customer; the lists' share of hits, and that of plain bestseller lists, is stored in the run's folder."""
     run = storage.new_run_dir(spark, "product-recommendations")
-    fact_rows_of(spark, tables_dir).write.parquet(f"{run}/fact")
+    fact_rows_of(spark, tables_dir).write.option("compression", "zstd").parquet(f"{run}/fact")
     fact = spark.read.parquet(f"{run}/fact")
     recommendations.recommend_products(fact, cutoff).write.parquet(f"{run}/lists")
     lists = spark.read.parquet(f"{run}/lists")
