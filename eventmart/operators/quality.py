@@ -213,6 +213,12 @@ def short_files(feed_lines: DataFrame, feed_files: DataFrame) -> DataFrame:
     return feed_files.join(landed, "file_id", "left").where(F.coalesce("landed_rows", F.lit(0)) < F.col("declared_rows"))
 
 
+def _line_digest() -> list:
+    """128 bits that tell raw lines apart; a line is many times as long. Hashes skip NULLs, so their places are hashed too."""
+    missing = F.concat(*[F.col(c).isNull().cast("int").cast("string") for c in RAW_FIELDS])
+    return [F.xxhash64(missing, *RAW_FIELDS), F.xxhash64(F.lit(1), missing, *RAW_FIELDS)]
+
+
 def quality_metrics(
     bronze: DataFrame, silver: DataFrame, late: DataFrame, foreign_keys: DataFrame, short: DataFrame
 ) -> DataFrame:
@@ -221,7 +227,7 @@ def quality_metrics(
         F.count(F.lit(1)).alias("_bronze"),
         _count_if(rejected_condition()).alias("_rejected"),
     )
-    distinct_lines = bronze.select(*RAW_FIELDS).distinct().select(F.count(F.lit(1))).scalar()
+    distinct_lines = bronze.select(F.count_distinct(*_line_digest())).scalar()
     s = silver.agg(
         F.count(F.lit(1)).alias("_silver"),
         _count_if(F.col("timestamp").isNull()).alias("_null_time"),

@@ -1,6 +1,9 @@
 """Steps that must not shuffle whole lines, or read the feed again, however large the tables are."""
 
-from eventmart.operators import recommendations
+from pyspark.sql import functions as F
+
+from eventmart.operators import quality, recommendations
+from eventmart.schema import RAW_FIELDS
 
 
 def plan(df) -> str:
@@ -14,3 +17,11 @@ def test_candidates_are_ranked_where_the_customers_views_are(spark):
     found = recommendations._joint_candidates(seen, partners, popular, 2)
     assert plan(found).count("Exchange hashpartitioning") == 1
     assert {(r.user_id, r.product_id, round(r.score, 6)) for r in found.collect()} == {("u", "c", 1.5), ("v", "b", 3.302585), ("v", "c", 2.0)}
+
+
+def test_distinct_lines_are_counted_without_shuffling_their_text(spark):
+    rows = [("1", None, "t"), (None, "1", "t"), ("1", None, "t")]
+    lines = spark.createDataFrame(rows, "UserID string, SessionID string, Timestamp string")
+    lines = lines.withColumns({c: F.lit(None).cast("string") for c in RAW_FIELDS[3:]})
+    counted = lines.select(F.count_distinct(*quality._line_digest()).alias("n"))
+    assert counted.first().n == 2
