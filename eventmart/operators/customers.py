@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventmart.functions.ratios import half_up_pct, mean_half_up, money_mean_sql, pct_sql, to_cents
+from eventmart.operators.components import staged
 from eventmart.operators.numbering import number_rows, running_total
 from eventmart.operators.star import with_star
 from eventmart.schema import MONEY_SUM_TYPE, PURCHASE
@@ -137,6 +138,7 @@ def cluster_features(activity: DataFrame, fact: DataFrame, as_of=dt.date(2026, 5
         F.log1p(F.greatest(F.col("total_spent").cast("double"), F.lit(0.0))).alias("f_spend"),
         F.datediff(F.lit(as_of), F.to_date("_last")).cast("double").alias("f_recency"),
     )
+    raw = staged(raw, "cluster-features")  # read again for the scales, every round of clustering and the result
     # Means and deviations are scalar subqueries, which Spark merges into one aggregate.
     scaled = []
     for c in CLUSTER_FEATURES:

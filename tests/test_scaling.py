@@ -2,7 +2,8 @@
 
 from pyspark.sql import functions as F
 
-from eventmart.operators import quality, recommendations
+from eventmart.operators import customers, quality, recommendations, reports, star
+from eventmart.plans.jobs import fact_rows_of, silver_of
 from eventmart.schema import RAW_FIELDS
 
 
@@ -25,3 +26,9 @@ def test_distinct_lines_are_counted_without_shuffling_their_text(spark):
     lines = lines.withColumns({c: F.lit(None).cast("string") for c in RAW_FIELDS[3:]})
     counted = lines.select(F.count_distinct(*quality._line_digest()).alias("n"))
     assert counted.first().n == 2
+
+
+def test_clusters_read_their_features_from_a_stored_table(spark, tiny_dir):
+    fact = fact_rows_of(spark, tiny_dir)
+    activity = reports.user_activity(star.dim_users(silver_of(spark, tiny_dir)), fact)
+    assert all("cluster-features" in f for f in customers.cluster_features(activity, fact).inputFiles())
