@@ -201,7 +201,7 @@ def churn_model(fact: DataFrame, cutoff=dt.date(2026, 4, 24)) -> DataFrame:
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.feature import StandardScaler, VectorAssembler
 
-    data = churn_features(fact, cutoff)
+    data = staged(churn_features(fact, cutoff), "churn-features")  # read again by every fit and by the scores
     vec = VectorAssembler(inputCols=CHURN_FEATURES, outputCol="_raw").transform(data)
     train = vec.where(~F.col("in_holdout"))
     scaler = StandardScaler(inputCol="_raw", outputCol="features", withMean=True, withStd=True).fit(train)

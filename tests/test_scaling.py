@@ -32,3 +32,7 @@ def test_clusters_read_their_features_from_a_stored_table(spark, tiny_dir):
     fact = fact_rows_of(spark, tiny_dir)
     activity = reports.user_activity(star.dim_users(silver_of(spark, tiny_dir)), fact)
     assert all("cluster-features" in f for f in customers.cluster_features(activity, fact).inputFiles())
+
+
+def test_the_churn_model_reads_its_features_from_a_stored_table(spark, tiny_dir):
+    assert all("churn-features" in f for f in customers.churn_model(fact_rows_of(spark, tiny_dir)).inputFiles())
