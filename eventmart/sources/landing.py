@@ -14,7 +14,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from eventmart.schema import RAW_FIELDS, RAW_SCHEMA
+from eventmart.schema import BRONZE_SCHEMA, RAW_FIELDS, RAW_SCHEMA
 from eventmart.sources.layers import replace_partitions
 
 # Everything after the delivery folder is the file's own name.
@@ -73,17 +73,16 @@ def with_landing_audit(raw: DataFrame, landed_at: Column | None = None) -> DataF
 def land_zone(spark: SparkSession, landing_root: str, bronze_path: str, mode: str = "append") -> DataFrame:
     """Land every batch folder under ``landing_root`` in one job; returns the landed rows per batch.
 
-    The counts come from the write itself (one observed metric per batch folder, so the calendar
-    bounds them). The files are read once; finding the batches only lists them.
+    The files are read once; finding the batches only lists them. The rows are counted in the
+    written partitions by this landing's time stamp, so the cost does not depend on the number of batches.
     """
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).option("pathGlobFilter", "*.csv")
     dates = [r[0] for r in files.load(landing_root).select(batch_date_of(F.col("path"))).distinct().collect()]
-    landed = Observation(f"landed_rows_{uuid.uuid4().hex}")
-    bronze = with_landing_audit(csv_reader(spark).csv(landing_root))
-    counts = [F.count_if(F.col("ingestion_date") == F.lit(d)).alias(str(d)) for d in dates]
-    write_bronze(bronze.observe(landed, F.count(F.lit(1)).alias("all"), *counts), bronze_path, mode, dates)
-    rows = [(d, int(landed.get.get(str(d), 0))) for d in dates]
-    return spark.createDataFrame(rows, "ingestion_date date, landed_rows bigint")
+    landed_at = F.lit(dt.datetime.now(dt.timezone.utc))
+    write_bronze(with_landing_audit(csv_reader(spark).csv(landing_root), landed_at), bronze_path, mode, dates)
+    written = spark.read.schema(BRONZE_SCHEMA).parquet(bronze_path).where(F.col("ingestion_timestamp") == landed_at)
+    counts = dict(written.groupBy("ingestion_date").count().collect())
+    return spark.createDataFrame([(d, counts.get(d, 0)) for d in dates], "ingestion_date date, landed_rows bigint")
 
 
 def add_audit_columns(raw: DataFrame, ingestion_date, landed_at: Column | None = None) -> DataFrame:

@@ -1,10 +1,14 @@
 """Steps that must not shuffle whole lines, or read the feed again, however large the tables are."""
 
+import datetime as dt
+from pathlib import Path
+
 from pyspark.sql import functions as F
 
 from eventmart.operators import customers, quality, recommendations, reports, star
 from eventmart.plans.jobs import fact_rows_of, silver_of
 from eventmart.schema import RAW_FIELDS
+from eventmart.sources import landing
 
 
 def plan(df) -> str:
@@ -36,3 +40,14 @@ def test_clusters_read_their_features_from_a_stored_table(spark, tiny_dir):
 
 def test_the_churn_model_reads_its_features_from_a_stored_table(spark, tiny_dir):
     assert all("churn-features" in f for f in customers.churn_model(fact_rows_of(spark, tiny_dir)).inputFiles())
+
+
+def test_a_landing_counts_only_its_own_rows(spark, scratch, monkeypatch):
+    folder = Path(scratch, "landing", "2026-03-01", "delivery=1")
+    folder.mkdir(parents=True)
+    (folder / "a.csv").write_text(",".join(RAW_FIELDS) + "\n1,,,x,,,\n2,,,x,,,\n")
+    monkeypatch.setattr(landing, "Observation", None)  # counting every batch while the rows are written is slow with many batches
+    for _ in range(2):
+        landed = landing.land_zone(spark, f"{scratch}/landing", f"{scratch}/bronze")
+        assert [tuple(r) for r in landed.collect()] == [(dt.date(2026, 3, 1), 2)]
+    assert spark.read.parquet(f"{scratch}/bronze").count() == 4
