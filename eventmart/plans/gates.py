@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from eventmart.operators import batch_gate, events_once
 from eventmart.operators.clean import clean
 from eventmart.sources.landing import read_bronze
+from eventmart.sources.layers import write_partitions
 
 
 def store_events_once(spark: SparkSession, bronze_path: str, events_path: str, quarantine_path: str) -> DataFrame:
@@ -40,7 +41,7 @@ def publish_good_batches(
     held = [r["batch_date"] for r in judged.where("status = 'held'").select("batch_date").collect()]
     good, bad = bronze.where(~F.col("ingestion_date").isin(held)), bronze.where(F.col("ingestion_date").isin(held))
     for name, rows in (("silver", clean(good)), ("quarantine", bad)):
-        rows.write.mode("overwrite").option("compression", "zstd").partitionBy("ingestion_date").parquet(f"{root}/{name}")
+        write_partitions(rows, f"{root}/{name}", "ingestion_date", "overwrite")
     silver = spark.read.schema(clean(good).schema).parquet(f"{root}/silver")
     published = silver.groupBy(F.col("ingestion_date").alias("batch_date")).agg(F.count(F.lit(1)).alias("published_rows"))
     return judged.join(published, "batch_date", "left").select(

@@ -21,7 +21,7 @@ from eventmart.operators import reports, star
 from eventmart.operators.clean import clean
 from eventmart.schema import GOLD_TABLES
 from eventmart.sources.landing import read_bronze, write_bronze
-from eventmart.sources.layers import replace_partitions
+from eventmart.sources.layers import replace_partitions, write_partitions
 
 
 def _as_date(d):
@@ -52,10 +52,10 @@ def _counts_table(spark: SparkSession, name_col: str, counts: list[tuple[str, in
 def silver_rebuild(spark: SparkSession, bronze_path: str, silver_path: str) -> DataFrame:
     """Clean all bronze history and replace the silver table, partitioned by ingestion_date.
 
-    Each bronze file holds one date, so the rows are written as they are read, without a shuffle.
+    Each bronze file holds one date, so the rows are written as they are read, without a shuffle or a sort.
     """
     silver = clean(read_bronze(spark, bronze_path))
-    silver.write.mode("overwrite").option("compression", "zstd").partitionBy("ingestion_date").parquet(silver_path)
+    write_partitions(silver, silver_path, "ingestion_date", "overwrite")
     return spark.read.parquet(silver_path)
 
 

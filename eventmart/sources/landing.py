@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from eventmart.schema import BRONZE_SCHEMA, RAW_FIELDS, RAW_SCHEMA
-from eventmart.sources.layers import replace_partitions
+from eventmart.sources.layers import replace_partitions, write_partitions
 
 # Everything after the delivery folder is the file's own name.
 _SOURCE_FILE_PATTERN = r"/delivery=[^/]+/(.+)$"
@@ -101,26 +101,17 @@ def write_bronze(bronze: DataFrame, bronze_path: str, mode: str = "append", date
 
     ``append`` adds the rows (landing a batch twice doubles it); ``replace`` swaps out exactly
     the ingestion dates in ``dates`` (or in the rows) and leaves every other partition alone,
-    so repeating it changes nothing.
+    so repeating it changes nothing. Rows are written where they are read: a task adds one file
+    to each date it meets, and no line is shuffled.
     """
-    bronze = spread_by_date(bronze)
     if mode == "append":
-        bronze.write.mode("append").option("compression", "zstd").partitionBy("ingestion_date").parquet(bronze_path)
+        write_partitions(bronze, bronze_path, "ingestion_date", "append")
     elif mode == "replace":
         replace_partitions(bronze, bronze_path, "ingestion_date", dates)
     else:
         raise ValueError(f"unknown bronze write mode: {mode!r}")
 
 
-def spread_by_date(df: DataFrame) -> DataFrame:
-    """Rebalance rows by ``ingestion_date`` before a partitioned write.
-
-    Each task then writes few dates, and adaptive execution splits a date that is too large
-    for one task, whatever files the rows came from.
-    """
-    return df.hint("rebalance", "ingestion_date")
-
-
 def land_batch(
     spark: SparkSession,
     batch_dir: str,

@@ -6,6 +6,7 @@ from pathlib import Path
 from pyspark.sql import functions as F
 
 from eventmart.operators import customers, quality, recommendations, reports, star
+from eventmart.plans import layers
 from eventmart.plans.jobs import fact_rows_of, silver_of
 from eventmart.schema import RAW_FIELDS
 from eventmart.sources import landing
@@ -51,3 +52,20 @@ def test_a_landing_counts_only_its_own_rows(spark, scratch, monkeypatch):
         landed = landing.land_zone(spark, f"{scratch}/landing", f"{scratch}/bronze")
         assert [tuple(r) for r in landed.collect()] == [(dt.date(2026, 3, 1), 2)]
     assert spark.read.parquet(f"{scratch}/bronze").count() == 4
+
+
+def test_layers_are_written_where_their_rows_are_read(spark, scratch):
+    setting = spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")
+    rows = spark.range(0, 40, 1, 2).select(
+        *[F.col("id").cast("string").alias(c) for c in RAW_FIELDS],
+        F.current_timestamp().alias("ingestion_timestamp"),
+        F.lit("a.csv").alias("source_file"),
+        F.expr("date_add(date'2026-03-01', cast(id % 2 as int))").alias("ingestion_date"),
+    )
+    landing.write_bronze(rows, f"{scratch}/bronze")
+    bronze = spark.read.parquet(f"{scratch}/bronze")
+    assert len(bronze.inputFiles()) == 4  # two tasks, each with rows of two dates: a shuffle would have put each date in one task
+    assert bronze.groupBy("ingestion_date").count().count() == 2 and bronze.distinct().count() == 40
+    layers.silver_rebuild(spark, f"{scratch}/bronze", f"{scratch}/silver")
+    assert spark.read.parquet(f"{scratch}/silver").count() == 40
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == setting
