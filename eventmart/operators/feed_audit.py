@@ -76,9 +76,11 @@ def replayed_files(feed_files: DataFrame, feed_lines: DataFrame) -> DataFrame:
 def duplicate_event_report(feed_lines: DataFrame) -> DataFrame:
     """Groups of two or more raw lines equal in all seven fields, with copy and file counts.
 
-    Fields compare exactly as sent (empty text and NULL differ); nothing is removed.
+    Fields compare exactly as sent (empty text and NULL differ); nothing is removed. Lines go to
+    the task of their group once, before they are counted, so that no task holds the distinct
+    lines of all the files it reads.
     """
-    per_file = feed_lines.groupBy(*RAW_FIELDS, "file_id").agg(F.count(F.lit(1)).alias("_n"))
+    per_file = feed_lines.repartition(*RAW_FIELDS).groupBy(*RAW_FIELDS, "file_id").agg(F.count(F.lit(1)).alias("_n"))
     groups = per_file.groupBy(*RAW_FIELDS).agg(F.sum("_n").alias("copies"), F.count(F.lit(1)).alias("files"))
     return groups.where(F.col("copies") >= 2).select(*RAW_FIELDS, F.col("copies").cast("bigint"), F.col("files").cast("bigint"))
 

@@ -5,11 +5,12 @@ from pathlib import Path
 
 from pyspark.sql import functions as F
 
-from eventmart.operators import customers, quality, recommendations, reports, star
+from eventmart.operators import customers, feed_audit, quality, recommendations, reports, star
 from eventmart.plans import layers
 from eventmart.plans.jobs import fact_rows_of, silver_of
 from eventmart.schema import RAW_FIELDS
 from eventmart.sources import landing
+from eventmart.sources.feed import read_feed_lines
 
 
 def plan(df) -> str:
@@ -69,3 +70,9 @@ def test_layers_are_written_where_their_rows_are_read(spark, scratch):
     layers.silver_rebuild(spark, f"{scratch}/bronze", f"{scratch}/silver")
     assert spark.read.parquet(f"{scratch}/silver").count() == 40
     assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == setting
+
+
+def test_repeated_lines_are_shuffled_once(spark, tiny_dir):
+    steps = plan(feed_audit.duplicate_event_report(read_feed_lines(spark, tiny_dir)))
+    assert steps.count("Exchange hashpartitioning") == 1
+    assert steps.rindex("HashAggregate") < steps.index("Exchange")  # plans list the last step first
