@@ -54,10 +54,11 @@ def rejected_as_landed(unified: DataFrame) -> DataFrame:
 def merge_copies(unified: DataFrame) -> DataFrame:
     """One row per event: its seven values, how many rows reported it, and the earliest batch that did.
 
-    NULL equals NULL. Counts are combined before the shuffle, so an event sent very often is no burden.
+    NULL equals NULL. Rows go to the task of their event before they are counted, so that no task
+    holds all the events of the files it reads; an event sent very often takes that task time, not memory.
     """
-    typed = type_silver(unified.where("rule IS NULL"))
-    return typed.groupBy(*EVENT).agg(F.count(F.lit(1)).alias("copies"), F.min("ingestion_date").alias("first_ingestion_date"))
+    typed = type_silver(unified.where("rule IS NULL")).select(*EVENT, "ingestion_date")
+    return typed.repartition(*EVENT).groupBy(*EVENT).agg(F.count(F.lit(1)).alias("copies"), F.min("ingestion_date").alias("first_ingestion_date"))
 
 
 # Reference SQL (DuckDB) over the delivery-log tables.

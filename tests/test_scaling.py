@@ -5,9 +5,9 @@ from pathlib import Path
 
 from pyspark.sql import functions as F
 
-from eventmart.operators import customers, feed_audit, quality, recommendations, reports, star
+from eventmart.operators import customers, events_once, feed_audit, quality, recommendations, reports, star
 from eventmart.plans import layers
-from eventmart.plans.jobs import fact_rows_of, silver_of
+from eventmart.plans.jobs import bronze_of, fact_rows_of, silver_of
 from eventmart.schema import RAW_FIELDS
 from eventmart.sources import landing
 from eventmart.sources.feed import read_feed_lines
@@ -76,3 +76,8 @@ def test_repeated_lines_are_shuffled_once(spark, tiny_dir):
     steps = plan(feed_audit.duplicate_event_report(read_feed_lines(spark, tiny_dir)))
     assert steps.count("Exchange hashpartitioning") == 1
     assert steps.rindex("HashAggregate") < steps.index("Exchange")  # plans list the last step first
+
+
+def test_events_are_dealt_out_before_their_copies_are_counted(spark, tiny_dir):
+    steps = plan(events_once.merge_copies(events_once.unify(bronze_of(spark, tiny_dir))))
+    assert steps.rindex("HashAggregate") < steps.index("Exchange hashpartitioning")
